@@ -90,6 +90,22 @@ def ratio_bias(b_num: Column | str, b_den: Column | str) -> Column:
     return (quotient - F.lit(1.0)) * F.lit(100.0)
 
 
+# Exact decimal type for sums of measured values: 26 integer and 12 fractional digits.
+EXACT_SUM_TYPE = "decimal(38,12)"
+
+
+def decimal_mean(c: Column | str) -> Column:
+    """Aggregate: mean whose sum is exact, so it does not depend on partitioning.
+
+    Each double is converted to a 12-place decimal and summed exactly; the sum
+    is converted back to a double once and divided by the count.  A plain
+    double ``avg`` can land either side of a rounding tie depending on the
+    order in which partitions are merged.
+    """
+    total = F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    return F.try_divide(total, F.count(_col(c)).cast("double"))
+
+
 def exact_mean(c: Column | str, digits: int) -> Column:
     """Aggregate: mean of values already rounded to ``digits`` places.
 

@@ -9,7 +9,7 @@ substituted once, so a value containing guillemets is never expanded again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labmu.functions import measurand_sentence
@@ -61,3 +61,14 @@ def render_documents(requests: DataFrame, templates: DataFrame,
     tokens = F.split(F.col("body"), TOKEN_SPLIT)
     body = F.array_join(F.transform(tokens, fill), "")
     return joined.select("mu_doc_no", "file_name", body.alias("body"))
+
+
+def number_copies(rendered: DataFrame) -> DataFrame:
+    """Add ``copy_no`` (1, 2, ...) among rows sharing a file name.
+
+    Writers use it to give each such document its own file instead of
+    letting the last one win.  Requests form a short list per document name.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("mu_doc_no", "body")]
+    copy_no = F.row_number().over(Window.partitionBy("file_name").orderBy(*order))
+    return rendered.withColumn("copy_no", copy_no)

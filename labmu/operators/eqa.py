@@ -83,7 +83,8 @@ def exclude_specimens(specimens: DataFrame, exclusions: DataFrame) -> DataFrame:
 
     Exact text match; repeated or unmatched exclusion rows change nothing.
     """
-    return specimens.join(exclusions.select(*KEY).dropDuplicates(), KEY, "left_anti")
+    kept = specimens.join(exclusions.select(*KEY).dropDuplicates(), KEY, "left_anti")
+    return kept.select(*specimens.columns)
 
 
 def gross_outliers(specimens: DataFrame, limit: float = GROSS_LIMIT) -> DataFrame:

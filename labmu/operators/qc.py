@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labmu.functions import (
     combined_uncertainty,
+    decimal_mean,
     exact_mean,
     expanded_uncertainty,
     nan_to_null,
@@ -134,13 +135,13 @@ def filter_min_count(qc_data: DataFrame, min_count: int = DEFAULT_MIN_COUNT) ->
 def pool_lots(lots: DataFrame) -> DataFrame:
     """Per measurand: total count, unweighted mean of lot uncertainty and of lot CV.
 
-    The CV mean is taken in whole hundredths, so it is exact and independent
-    of partitioning.  Aggregation is partial on the map side, so a measurand
+    The CV mean is taken in whole hundredths and the uncertainty mean over an
+    exact decimal sum, so both are independent of partitioning.  Aggregation is partial on the map side, so a measurand
     holding a large share of the lots does not overload one task.
     """
     return lots.groupBy("assay", "measurand").agg(
         F.sum("n").alias("n"),
-        F.avg("uom").alias("uom"),
+        decimal_mean("uom").alias("uom"),
         exact_mean("cv_pct", 2).alias("cv_pct"),
     )
 
