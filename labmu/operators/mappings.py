@@ -1,14 +1,14 @@
 """Assay mapping: normalisation, rule checks and the set of valid assays.
 
 The mapping is a small fixed dimension table (one row per assay and
-measurand).  Every check here is a join or aggregate over it; nothing is
+measurand).  Every check here is a window or aggregate over it; nothing is
 collected to the driver.  Spark broadcasts it in joins with fact tables
 because its scan is far below the broadcast size threshold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DUPLICATE_MEASURAND = "duplicate measurand"
@@ -27,25 +27,26 @@ def normalize_mappings(mappings: DataFrame) -> DataFrame:
 
 
 def _rule_flags(mappings: DataFrame) -> DataFrame:
-    """Add boolean columns for each rule a mapping row breaks."""
+    """Add boolean columns for each rule a mapping row breaks.
+
+    One window over the assay gathers its measurand names (a list bounded by
+    the mapping, not by the data), so every rule is checked in a single pass
+    with one shuffle of the small mapping table.
+    """
     m = normalize_mappings(mappings)
-    counts = m.groupBy("assay", "measurand").agg(F.count(F.lit(1)).alias("_rows"))
-    known = m.select("assay", F.col("measurand").alias("_op")).distinct()
-    num = known.select("assay", F.col("_op").alias("ratio_numerator"), F.lit(True).alias("_num_known"))
-    den = known.select("assay", F.col("_op").alias("ratio_denominator"), F.lit(True).alias("_den_known"))
-    flagged = (m.join(counts, ["assay", "measurand"], "left")
-                .join(num, ["assay", "ratio_numerator"], "left")
-                .join(den, ["assay", "ratio_denominator"], "left"))
+    names = F.collect_list("measurand").over(Window.partitionBy("assay"))
+    flagged = m.withColumn("_names", names)
+    same_name = F.size(F.filter(F.col("_names"), lambda x: x == F.col("measurand")))
     is_ratio = F.col("is_ratio")
-    num_unknown = F.col("ratio_numerator").isNotNull() & F.col("_num_known").isNull()
-    den_unknown = F.col("ratio_denominator").isNotNull() & F.col("_den_known").isNull()
+    num, den = F.col("ratio_numerator"), F.col("ratio_denominator")
+    num_unknown = num.isNotNull() & ~F.array_contains(F.col("_names"), num)
+    den_unknown = den.isNotNull() & ~F.array_contains(F.col("_names"), den)
     return (flagged
-            .withColumn("_duplicate", F.col("_rows") > 1)
+            .withColumn("_duplicate", same_name > 1)
             .withColumn("_unknown", is_ratio & (num_unknown | den_unknown))
-            .withColumn("_missing", is_ratio & (F.col("ratio_numerator").isNull()
-                                                | F.col("ratio_denominator").isNull()))
+            .withColumn("_missing", is_ratio & (num.isNull() | den.isNull()))
             .withColumn("_unmapped", ~is_ratio & F.col("qc_test").isNull() & F.col("analyte").isNull())
-            .drop("_rows", "_num_known", "_den_known"))
+            .drop("_names"))
 
 
 def mapping_problems(mappings: DataFrame) -> DataFrame:
@@ -86,9 +87,17 @@ def assay_mapping_failures(mappings: DataFrame) -> DataFrame:
 
 
 def valid_mappings(mappings: DataFrame) -> DataFrame:
-    """Mapping rows of assays whose mapping breaks no rule, ratio flag normalised."""
-    bad = assay_mapping_failures(mappings).select("assay")
-    return normalize_mappings(mappings).join(bad, "assay", "left_anti")
+    """Mapping rows of assays whose mapping breaks no rule, ratio flag normalised.
+
+    The assay-wide verdict is a second window on the same partitioning as the
+    rule checks, so it adds no shuffle.
+    """
+    flagged = _rule_flags(mappings)
+    broken = F.col("_duplicate") | F.col("_unknown") | F.col("_missing")
+    assay_broken = F.max(broken).over(Window.partitionBy("assay"))
+    return (flagged.withColumn("_assay_broken", assay_broken)
+                   .where(~F.col("_assay_broken"))
+                   .select(*MAPPING_COLUMNS))
 
 
 def assays_without_eqa(mappings: DataFrame) -> DataFrame:
