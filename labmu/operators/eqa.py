@@ -3,9 +3,10 @@
 Specimen-level steps are narrow (parse, percent bias, filters).  Exclusions
 and the mapping are small dimension tables, joined by broadcast so the result
 rows are never shuffled for them.  The full outer join with the mapping is
-written as a broadcast inner join, a broadcast anti join for unmapped results
-and a small anti join for result-less mapping rows: a shuffled full outer
-join would send every row of a popular scheme and analyte to one task.
+written as a left join of the results with the broadcast mapping plus an
+anti join of the mapping with the distinct keys seen (result-less mapping
+rows): a shuffled full outer join would send every row of a popular scheme
+and analyte to one task.
 """
 
 from __future__ import annotations
@@ -49,11 +50,15 @@ def normalize_eqa_results(eqa: DataFrame) -> DataFrame:
 
 
 def numeric_results(eqa: DataFrame) -> DataFrame:
-    """Rows whose result and target both read as plain numbers, converted to doubles."""
+    """Rows whose result and target both read as plain numbers, converted to doubles.
+
+    Each text is tested once: the parsed value is NULL exactly when the text
+    is not a number, so the filter keeps rows where both values exist.
+    """
     raw = normalize_eqa_results(eqa)
-    return (raw.where(numeric_text("result") & numeric_text("target"))
-               .withColumn("result", parse_numeric("result"))
-               .withColumn("target", parse_numeric("target")))
+    parsed = (raw.withColumn("result", parse_numeric("result"))
+                 .withColumn("target", parse_numeric("target")))
+    return parsed.where(F.col("result").isNotNull() & F.col("target").isNotNull())
 
 
 def non_numeric_results(eqa: DataFrame) -> DataFrame:
@@ -120,18 +125,16 @@ def map_eqa_results(specimens: DataFrame, mappings: DataFrame) -> DataFrame:
     keys = ["scheme", "analyte"]
     spec = specimens.select("scheme", "analyte", "source_file", "line_no", "specimen",
                             "result", "target", "bias_pct", "target_u_pct")
-    matched = spec.join(m, keys, "inner")
-    unmatched = (spec.join(m.select(*keys), keys, "left_anti")
-                     .withColumn("assay", F.lit(None).cast("string"))
-                     .withColumn("measurand", F.lit(None).cast("string")))
+    # Results with their mapping rows, or one row with NULL assay when none
+    # matches: a left join streaming the results past the broadcast mapping.
+    with_mapping = spec.join(m, keys, "left")
     seen = spec.select(*keys).distinct()
     resultless = m.join(seen, keys, "left_anti")
     for c, t in [("source_file", "string"), ("line_no", "bigint"), ("specimen", "string"),
                  ("result", "double"), ("target", "double"), ("bias_pct", "double"),
                  ("target_u_pct", "double")]:
         resultless = resultless.withColumn(c, F.lit(None).cast(t))
-    return (matched.select(*EQA_DATA_COLUMNS)
-            .unionByName(unmatched.select(*EQA_DATA_COLUMNS))
+    return (with_mapping.select(*EQA_DATA_COLUMNS)
             .unionByName(resultless.select(*EQA_DATA_COLUMNS)))
 
 
