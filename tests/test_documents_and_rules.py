@@ -72,3 +72,32 @@ def test_flagship_plan_has_no_python_or_cartesian(spark, sf001):
     plan = performance_jobs.performance_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
+
+
+def test_rank_within_groups_matches_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from labmu.operators.sequence import rank_within_groups
+
+    # One hot group spanning many buckets, a few small groups, gaps in seq.
+    rows = [("hot", "1", s) for s in range(1, 400, 3)] + [("a", "2", 5), ("a", "2", 1), ("b", "2", 7)]
+    df = spark.createDataFrame(rows, "analyte string, distribution string, seq long")
+    got = rank_within_groups(df, ["analyte", "distribution"], "seq", "pos", bucket_width=10)
+    want = df.withColumn("pos", F.row_number().over(
+        Window.partitionBy("analyte", "distribution").orderBy("seq")))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_sample_letters_rotate_per_distribution(spark):
+    from labmu.operators.analyte_info import standard_uncertainty
+
+    # A distribution of two samples, then one of three, then a fourth sample wraps to A.
+    rows = [(1, "x", "10", "Standard Uncertainty", "0.1"), (2, "x", "10", "Mean", "5"),
+            (3, "x", "10", "Standard Uncertainty", " 0.2"), (4, "x", "11", "Standard Uncertainty", "n/a"),
+            (5, "x", "11", "Standard Uncertainty", ""), (6, "x", "11", "Standard Uncertainty", None),
+            (7, "x", "11", "Standard Uncertainty", "1e-2")]
+    df = spark.createDataFrame(rows, "seq long, analyte string, distribution string, name string, value string")
+    got = [(r["seq"], r["specimen"], r["std_uncertainty"]) for r in standard_uncertainty(df).orderBy("seq").collect()]
+    assert got == [(1, "10A", 0.1), (3, "10B", 0.2), (4, "11A", None), (5, "11B", None), (6, "11C", None),
+                   (7, "11A", 0.01)]
