@@ -233,6 +233,193 @@ SELECT *, CASE WHEN measurand IS NULL THEN NULL
        mu_doc_name || '.docx' AS file_name
 FROM mu_doc_requests"""
 
+LOTS_ONLY = f"""
+lots AS (SELECT qc_test, instrument, lot, n, {nan_null('mean')} AS mean, {nan_null('uom')} AS uom
+         FROM qc_lots)"""
+
+QC_REPORT_LOAD_SQL = _with(LOTS_ONLY) + "SELECT * FROM lots"
+
+QC_SPECIMEN_ROUTING_SQL = _with(LOTS_ONLY) + """
+SELECT CASE WHEN starts_with(lot, 'AAU') THEN qc_test || ' (Urine)' ELSE qc_test END AS qc_test,
+       instrument, lot, n, mean, uom,
+       CASE WHEN starts_with(lot, 'AAU') THEN 'urine' ELSE 'plain' END AS route
+FROM lots
+UNION ALL
+SELECT qc_test || '(CSF)', instrument, lot, n, mean, uom, 'csf' FROM lots WHERE instrument = 'AAA+'"""
+
+QC_TEST_MAPPING_SQL = _with(MAPPING, LOTS_ONLY) + """
+SELECT m.assay, m.measurand, l.qc_test, l.instrument, l.lot, l.n, l.mean, l.uom, m.range_lower, m.range_upper
+FROM lots l JOIN m ON l.qc_test = m.qc_test"""
+
+QC_REPORTABLE_FILTER_SQL = _with(MAPPING, LOTS_ONLY) + """
+SELECT m.assay, m.measurand, l.qc_test, l.instrument, l.lot, l.n, l.mean, l.uom
+FROM lots l JOIN m ON l.qc_test = m.qc_test
+WHERE l.mean >= m.range_lower AND l.mean <= m.range_upper"""
+
+QC_DEDUPE_SQL = "SELECT DISTINCT * FROM qc_lots"
+
+QC_MIN_COUNT_FILTER_SQL = _with(MAPPING, QC_DATA) + "SELECT * FROM qc_data WHERE n >= 10"
+
+QC_DUPLICATE_CELLS_SQL = _with(MAPPING, QC_DATA) + """
+SELECT assay, measurand, instrument, lot, count(*) AS n_rows FROM qc_data WHERE n >= 10
+GROUP BY assay, measurand, instrument, lot HAVING count(*) > 1"""
+
+QC_LOT_CONDITIONAL_MEAN_SQL = _with(MAPPING, QC_DATA) + f"""
+SELECT assay, measurand, min(cv_pct) AS cv_min, max(cv_pct) AS cv_max,
+       CASE WHEN max(cv_pct) / nullif(min(cv_pct), 0) < 2 THEN {exact_mean('cv_pct', 2)} END
+         AS cv_pct_conditional
+FROM qc_data WHERE n >= 10 GROUP BY assay, measurand"""
+
+QC_RATIO_CV_SQL = _with(MAPPING, QC_DATA, IMPRECISION) + """
+SELECT r.assay, r.measurand, a.cv AS cv_num, b.cv AS cv_den, sqrt(a.cv * a.cv + b.cv * b.cv) AS cv_pct
+FROM imp_rows r
+LEFT JOIN imp_rows a ON a.assay = r.assay AND a.measurand = r.ratio_numerator
+LEFT JOIN imp_rows b ON b.assay = r.assay AND b.measurand = r.ratio_denominator
+WHERE r.is_ratio"""
+
+LOT_TABLES = f"""
+dup_cell_assays AS (SELECT DISTINCT assay FROM qc_data WHERE n >= 10
+                    GROUP BY assay, measurand, instrument, lot HAVING count(*) > 1),
+keep AS (SELECT assay, measurand, sort_order FROM valid
+         WHERE assay NOT IN (SELECT assay FROM dup_cell_assays)),
+lot_rows AS (SELECT assay, measurand, instrument, lot, n, {rnd('mean', 2)} AS mean,
+                    {rnd('uom', 2)} AS uom, {rnd('cv_pct', 2)} AS cv_pct
+             FROM qc_data WHERE n >= 10)"""
+
+QC_LOT_SUMMARY_LONG_SQL = _with(MAPPING, QC_DATA, LOT_TABLES) + """
+SELECT k.assay, k.measurand, k.sort_order, l.instrument, l.lot, l.n, l.mean, l.uom, l.cv_pct
+FROM keep k LEFT JOIN lot_rows l ON l.assay = k.assay AND l.measurand = k.measurand"""
+
+QC_LOT_REPORT_SQL = _with(MAPPING, QC_DATA, IMPRECISION, LOT_TABLES) + """
+SELECT k.assay, k.measurand, k.sort_order, l.instrument, l.lot, l.n, l.mean, l.uom, l.cv_pct,
+       CAST(NULL AS DOUBLE) AS expanded_cv_pct
+FROM keep k JOIN lot_rows l ON l.assay = k.assay AND l.measurand = k.measurand
+UNION ALL
+SELECT k.assay, k.measurand, k.sort_order, 'All instrument', 'All lots', i.n, CAST(NULL AS DOUBLE),
+       i.uom, i.cv_pct, i.expanded_cv_pct
+FROM keep k JOIN imprecision i ON i.assay = k.assay AND i.measurand = k.measurand"""
+
+EQA_RESULTS_LOAD_SQL = _with(SPECIMENS) + """
+SELECT source_file, line_no, scheme, analyte, specimen, result, target, u AS std_uncertainty FROM raw"""
+
+EQA_NUMERIC_RESULTS_SQL = _with(SPECIMENS) + """
+SELECT source_file, line_no, scheme, analyte, specimen, r AS result, t AS target, u AS std_uncertainty
+FROM num"""
+
+EQA_EXCLUDE_SPECIMENS_SQL = _with(SPECIMENS, RETAINED) + "SELECT * FROM not_excluded"
+
+EQA_DROP_OUTLIERS_SQL = _with(SPECIMENS) + """
+SELECT * FROM spec WHERE bias_pct IS NOT NULL AND abs(bias_pct) < 100"""
+
+EQA_MAP_RESULTS_SQL = _with(MAPPING, SPECIMENS) + """
+SELECT m.assay, m.measurand, coalesce(s.scheme, m.scheme) AS scheme, coalesce(s.analyte, m.analyte) AS analyte,
+       s.source_file, s.line_no, s.specimen, s.result, s.target, s.bias_pct, s.target_u_pct
+FROM spec s FULL OUTER JOIN m ON s.scheme = m.scheme AND s.analyte = m.analyte"""
+
+EQA_RATIO_BIAS_SQL = _with(MAPPING, SPECIMENS, RETAINED, EQA_DATA, BIAS_STATS, SUMMARY) + """
+SELECT r.assay, r.measurand, a.bias_pct AS bias_num, b.bias_pct AS bias_den,
+       ((100.0 + a.bias_pct) / nullif(100.0 + b.bias_pct, 0) - 1.0) * 100.0 AS bias_pct,
+       a.combined_u_pct AS u_num, b.combined_u_pct AS u_den,
+       sqrt(a.combined_u_pct * a.combined_u_pct + b.combined_u_pct * b.combined_u_pct) AS combined_u_pct
+FROM sum_rows r
+LEFT JOIN sum_rows a ON a.assay = r.assay AND a.measurand = r.ratio_numerator
+LEFT JOIN sum_rows b ON b.assay = r.assay AND b.measurand = r.ratio_denominator
+WHERE r.is_ratio"""
+
+SCHEME_BIAS_SERIES_SQL = _with(SPECIMENS, RETAINED) + """
+SELECT scheme, analyte, source_file, line_no, target, bias_pct FROM retained"""
+
+ASSAY_BIAS_SERIES_SQL = _with(MAPPING, SPECIMENS, RETAINED, EQA_DATA) + """
+SELECT assay, measurand, source_file, line_no, target, bias_pct FROM eqa_data
+WHERE assay IS NOT NULL AND analyte IS NOT NULL AND result IS NOT NULL"""
+
+BIAS_TREND_FIT_SQL = _with(MAPPING, SPECIMENS, RETAINED, EQA_DATA) + """
+SELECT assay, measurand, count(*) AS n_points,
+       CASE WHEN max(target) > min(target) THEN regr_slope(bias_pct, target) END AS slope,
+       CASE WHEN max(target) > min(target) THEN regr_intercept(bias_pct, target) END AS intercept
+FROM eqa_data WHERE assay IS NOT NULL AND result IS NOT NULL GROUP BY assay, measurand"""
+
+ANALYTE_INFO_LOAD_SQL = "SELECT seq, analyte, distribution, name, value FROM analyte_info"
+
+STANDARD_UNCERTAINTY_EXTRACT_SQL = f"""
+SELECT seq, analyte,
+       distribution || ['A', 'B', 'C'][((row_number() OVER (PARTITION BY analyte, distribution ORDER BY seq) - 1) % 3) + 1]
+         AS specimen,
+       CASE WHEN regexp_full_match(trim(value), '{NUMERIC}') THEN CAST(trim(value) AS DOUBLE) END AS std_uncertainty
+FROM analyte_info WHERE name = 'Standard Uncertainty'"""
+
+RULE_FLAGS = """
+flags AS (
+  SELECT m.*,
+         (SELECT count(*) FROM m k WHERE k.assay = m.assay AND k.measurand = m.measurand) > 1 AS dup,
+         m.is_ratio AND (
+           (m.ratio_numerator IS NOT NULL AND NOT EXISTS (
+              SELECT 1 FROM m k WHERE k.assay = m.assay AND k.measurand = m.ratio_numerator))
+           OR (m.ratio_denominator IS NOT NULL AND NOT EXISTS (
+              SELECT 1 FROM m k WHERE k.assay = m.assay AND k.measurand = m.ratio_denominator))) AS unknown,
+         m.is_ratio AND (m.ratio_numerator IS NULL OR m.ratio_denominator IS NULL) AS missing,
+         NOT m.is_ratio AND m.qc_test IS NULL AND m.analyte IS NULL AS unmapped
+  FROM m)"""
+
+MAPPINGS_LOAD_SQL = _with(MAPPING, RULE_FLAGS) + """
+SELECT assay, measurand, sort_order, is_ratio, ratio_numerator, ratio_denominator, qc_test, scheme,
+       analyte, range_lower, range_upper,
+       CASE WHEN dup THEN 'duplicate measurand' WHEN unknown THEN 'unknown operand'
+            WHEN missing THEN 'missing operand' END AS problem
+FROM flags"""
+
+MAPPINGS_ISSUES_SQL = _with(MAPPING, RULE_FLAGS) + """
+SELECT DISTINCT assay, measurand, 'duplicate measurand' AS problem FROM flags WHERE dup
+UNION SELECT assay, measurand, 'unknown operand' FROM flags WHERE unknown
+UNION SELECT assay, measurand, 'missing operand' FROM flags WHERE missing
+UNION SELECT assay, measurand, 'unmapped measurand' FROM flags WHERE unmapped"""
+
+ASSAY_STATUS_SQL = _with(MAPPING, QC_DATA, TARGETS) + """
+SELECT a.assay,
+       CASE WHEN f.r IS NULL THEN 'ok' ELSE 'failed' END AS status,
+       CASE f.r WHEN 1 THEN 'duplicate measurand' WHEN 2 THEN 'unknown ratio operand'
+                WHEN 3 THEN 'duplicate lot cell' WHEN 4 THEN 'duplicate targets' END AS reason,
+       a.assay IN (SELECT assay FROM qc_data) AS has_qc_data
+FROM (SELECT DISTINCT assay FROM m) a
+LEFT JOIN (
+  SELECT assay, min(r) AS r FROM (
+    SELECT assay, 1 AS r FROM m GROUP BY assay, measurand HAVING count(*) > 1
+    UNION ALL
+    SELECT k.assay, 2 FROM m k WHERE k.is_ratio AND (
+        k.ratio_numerator IS NULL OR k.ratio_denominator IS NULL
+        OR NOT EXISTS (SELECT 1 FROM m j WHERE j.assay = k.assay AND j.measurand = k.ratio_numerator)
+        OR NOT EXISTS (SELECT 1 FROM m j WHERE j.assay = k.assay AND j.measurand = k.ratio_denominator))
+    UNION ALL
+    SELECT assay, 3 FROM qc_data WHERE n >= 10 GROUP BY assay, measurand, instrument, lot HAVING count(*) > 1
+    UNION ALL
+    SELECT assay, 4 FROM targets GROUP BY assay, measurand HAVING count(*) > 1) x
+  GROUP BY assay) f ON f.assay = a.assay"""
+
+ALL_SUMMARIES = (MAPPING, QC_DATA, IMPRECISION, SPECIMENS, RETAINED, EQA_DATA, BIAS_STATS, SUMMARY, PERFORMANCE)
+
+IMPRECISION_BIAS_JOIN_SQL = _with(*ALL_SUMMARIES) + f"""
+SELECT assay, measurand, cv_pct, bias_pct, {rnd('abs(bias_pct) + 1.65 * cv_pct', 1)} AS total_error FROM vals"""
+
+TARGETS_JOIN_SQL = _with(*ALL_SUMMARIES) + "SELECT * FROM targets_join"
+
+GRADE_COUNTS_SQL = _with(*ALL_SUMMARIES) + """
+SELECT assay, metric, grade, count(*) AS n_measurands FROM (
+  SELECT assay, 'cv' AS metric, cv_grade AS grade FROM performance
+  UNION ALL SELECT assay, 'bias', bias_grade FROM performance
+  UNION ALL SELECT assay, 'te', te_grade FROM performance) g
+GROUP BY assay, metric, grade"""
+
+TARGETS_NOT_MET_SQL = _with(*ALL_SUMMARIES) + """
+SELECT * FROM performance WHERE cv_grade = 'Not met' OR bias_grade = 'Not met' OR te_grade = 'Not met'"""
+
+EQA_SUMMARY_STREAM_SQL = _with(SPECIMENS, RETAINED) + f"""
+SELECT scheme, analyte, count(*) AS n_specimens, {exact_mean('bias_pct', 1)} AS bias_pct,
+       stddev_samp(bias_pct) AS bias_sd, {exact_mean('target_u_pct', 1)} AS target_u_pct
+FROM retained GROUP BY scheme, analyte"""
+
+DOC_REQUESTS_LOAD_SQL = "SELECT * FROM mu_doc_requests"
+
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "qc_lot_cv": QC_LOT_CV_SQL,
@@ -253,4 +440,41 @@ ORACLE_SQL = {
     "targets_load": TARGETS_LOAD_SQL,
     "assays_without_eqa": ASSAYS_WITHOUT_EQA_SQL,
     "document_fields": DOCUMENT_FIELDS_SQL,
+    "qc_report_load": QC_REPORT_LOAD_SQL,
+    "qc_specimen_routing": QC_SPECIMEN_ROUTING_SQL,
+    "qc_test_mapping": QC_TEST_MAPPING_SQL,
+    "qc_reportable_filter": QC_REPORTABLE_FILTER_SQL,
+    "qc_dedupe": QC_DEDUPE_SQL,
+    "qc_min_count_filter": QC_MIN_COUNT_FILTER_SQL,
+    "qc_duplicate_cells": QC_DUPLICATE_CELLS_SQL,
+    "qc_lot_conditional_mean": QC_LOT_CONDITIONAL_MEAN_SQL,
+    "qc_ratio_cv": QC_RATIO_CV_SQL,
+    "qc_lot_summary_long": QC_LOT_SUMMARY_LONG_SQL,
+    "qc_lot_report": QC_LOT_REPORT_SQL,
+    "qc_summary_export": QC_LOT_REPORT_SQL,
+    "qc_ingest_stream": QC_DATA_BUILD_SQL,
+    "eqa_results_load": EQA_RESULTS_LOAD_SQL,
+    "eqa_numeric_results": EQA_NUMERIC_RESULTS_SQL,
+    "eqa_exclude_specimens": EQA_EXCLUDE_SPECIMENS_SQL,
+    "eqa_drop_outliers": EQA_DROP_OUTLIERS_SQL,
+    "eqa_map_results": EQA_MAP_RESULTS_SQL,
+    "eqa_ratio_bias": EQA_RATIO_BIAS_SQL,
+    "eqa_summary_export": EQA_SUMMARY_SQL,
+    "eqa_ingest_stream": EQA_SPECIMEN_BIAS_SQL,
+    "eqa_summary_stream": EQA_SUMMARY_STREAM_SQL,
+    "scheme_bias_series": SCHEME_BIAS_SERIES_SQL,
+    "assay_bias_series": ASSAY_BIAS_SERIES_SQL,
+    "bias_trend_fit": BIAS_TREND_FIT_SQL,
+    "analyte_info_load": ANALYTE_INFO_LOAD_SQL,
+    "standard_uncertainty_extract": STANDARD_UNCERTAINTY_EXTRACT_SQL,
+    "mappings_load": MAPPINGS_LOAD_SQL,
+    "mappings_issues": MAPPINGS_ISSUES_SQL,
+    "assay_status": ASSAY_STATUS_SQL,
+    "imprecision_bias_join": IMPRECISION_BIAS_JOIN_SQL,
+    "targets_join": TARGETS_JOIN_SQL,
+    "grade_counts": GRADE_COUNTS_SQL,
+    "targets_not_met": TARGETS_NOT_MET_SQL,
+    "performance_export_per_assay": PERFORMANCE_EXPORT_COMBINED_SQL,
+    "mu_full_run": PERFORMANCE_EXPORT_COMBINED_SQL,
+    "doc_requests_load": DOC_REQUESTS_LOAD_SQL,
 }
