@@ -2,7 +2,9 @@
 
 from labmu.functions.grading import GRADES, grade
 from labmu.functions.numeric import (
+    blank_missing,
     combined_uncertainty,
+    conditional_mean,
     decimal_mean,
     exact_mean,
     expanded_uncertainty,
@@ -19,7 +21,7 @@ from labmu.functions.numeric import (
 from labmu.functions.text import MULTIPLE_SENTENCE, measurand_sentence
 
 __all__ = [
-    "GRADES", "MULTIPLE_SENTENCE", "combined_uncertainty", "decimal_mean", "exact_mean",
+    "GRADES", "MULTIPLE_SENTENCE", "blank_missing", "combined_uncertainty", "conditional_mean", "decimal_mean", "exact_mean",
     "expanded_uncertainty", "grade", "measurand_sentence", "nan_to_null",
     "numeric_text", "parse_numeric", "percent_bias", "percent_cv",
     "percent_target_uncertainty", "ratio_bias", "rnd", "total_error",

@@ -116,3 +116,16 @@ def exact_mean(c: Column | str, digits: int) -> Column:
     scale = float(10 ** digits)
     units = F.rint(_col(c) * F.lit(scale)).cast("long")
     return F.try_divide(F.sum(units).cast("double"), F.count(units).cast("double")) / F.lit(scale)
+
+
+def conditional_mean(c: Column | str, digits: int = 2) -> Column:
+    """Aggregate: mean of values rounded to ``digits`` places, only when they
+    agree within a factor of two (max / min < 2); NULL otherwise, when the
+    minimum is 0, or when there are no values."""
+    ratio = F.try_divide(F.max(_col(c)), F.min(_col(c)))
+    return F.when(ratio < F.lit(2.0), exact_mean(c, digits))
+
+
+def blank_missing(c: Column | str) -> Column:
+    """The value as text, with a missing value shown as empty text."""
+    return F.coalesce(_col(c).cast("string"), F.lit(""))

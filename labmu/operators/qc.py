@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labmu.functions import (
     combined_uncertainty,
+    conditional_mean,
     decimal_mean,
     exact_mean,
     expanded_uncertainty,
@@ -148,14 +149,11 @@ def pool_lots(lots: DataFrame) -> DataFrame:
 
 def conditional_mean_cv(lots: DataFrame) -> DataFrame:
     """Mean lot CV per measurand only when max / min < 2, otherwise NULL."""
-    agg = lots.groupBy("assay", "measurand").agg(
+    return lots.groupBy("assay", "measurand").agg(
         F.min("cv_pct").alias("cv_min"),
         F.max("cv_pct").alias("cv_max"),
-        exact_mean("cv_pct", 2).alias("_mean"),
+        conditional_mean("cv_pct", 2).alias("cv_pct_conditional"),
     )
-    ok = F.try_divide(F.col("cv_max"), F.col("cv_min")) < F.lit(2.0)
-    return agg.select("assay", "measurand", "cv_min", "cv_max",
-                      F.when(ok, F.col("_mean")).alias("cv_pct_conditional"))
 
 
 def duplicate_lot_cells(lots: DataFrame) -> DataFrame:
