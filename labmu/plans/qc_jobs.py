@@ -126,7 +126,7 @@ def qc_summary_export(spark: SparkSession, data_dir: str, min_count: int = qc.DE
     t = inputs(spark, data_dir)
     data = write_and_reload(qc_data(t), f"{out_dir}/_qc_data")
     report = qc.lot_report(data, t.assay_map(), min_count)
-    write_csv_per_assay(report, f"{out_dir}/files", LOT_REPORT_ORDER)
+    write_csv_per_assay(report, f"{out_dir}/files", LOT_REPORT_ORDER, split_large=True)
     exported = report.select("assay").distinct()
     failures = assay_failures(t.assay_map(), data, None, min_count)
     attempted = data.select("assay").distinct()

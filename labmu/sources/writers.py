@@ -31,14 +31,22 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv_per_assay(df: DataFrame, path: str, order_by: list[str]) -> None:
-    """One CSV file per assay, rows in ``order_by`` order, header, blanks for NULL.
-
-    Each assay's rows are hash-partitioned to one task, sorted within it and
-    written as that assay's single file.  The inputs are per-measurand
-    summaries, so a partition holds at most one assay's mapping rows.
+def write_csv_per_assay(df: DataFrame, path: str, order_by: list[str], split_large: bool = False) -> None:
+    """One folder per assay holding its rows in ``order_by`` order, header, blanks for NULL.
+
+    By default each assay's rows are hash-partitioned to one task and written
+    as a single file: right for per-measurand summaries, whose size is bounded
+    by the mapping.  With ``split_large`` the rows are range-partitioned on
+    (assay, order): a small assay still lands in one file, while an assay too
+    large for one task is split into several part files whose names follow
+    the row order, so no single writer holds a hot assay.
     """
-    (df.repartition("assay")
+    if split_large:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        arranged = df.repartitionByRange(parts, "assay", *[F.asc_nulls_last(c) for c in order_by])
+    else:
+        arranged = df.repartition("assay")
+    (arranged
        .sortWithinPartitions("assay", *[F.asc_nulls_last(c) for c in order_by])
        .write.mode("overwrite")
        .partitionBy("assay")

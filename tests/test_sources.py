@@ -140,3 +140,21 @@ def test_per_assay_csv_survives_slash_in_names(spark, scratch_dir):
     assert len(part) == 1
     lines = open(os.path.join(out, "assay=Urine%2FPlasma screen", part[0]), encoding="utf-8").read().splitlines()
     assert lines == ["measurand,sort_order,cv_pct", "A,1,1.5", "B,2,"]
+
+
+def test_large_assay_split_into_ordered_parts(spark, scratch_dir):
+    hot = [("Hot", f"m{i:04d}", i, float(i)) for i in range(2000)]
+    small = [("Small", "x", 1, 1.0), ("Small", "y", 2, None)]
+    df = spark.createDataFrame(hot + small, "assay string, measurand string, sort_order int, cv_pct double")
+    out = os.path.join(scratch_dir, "split")
+    write_csv_per_assay(df.repartition(7), out, ["sort_order"], split_large=True)
+    hot_dir = os.path.join(out, "assay=Hot")
+    parts = sorted(f for f in os.listdir(hot_dir) if f.endswith(".csv"))
+    assert len(parts) > 1
+    orders = []
+    for name in parts:
+        lines = open(os.path.join(hot_dir, name), encoding="utf-8").read().splitlines()[1:]
+        orders += [int(line.split(",")[1]) for line in lines]
+    assert orders == list(range(2000))
+    small_parts = [f for f in os.listdir(os.path.join(out, "assay=Small")) if f.endswith(".csv")]
+    assert len(small_parts) == 1
