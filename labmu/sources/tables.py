@@ -35,6 +35,22 @@ def conform(df: DataFrame, schema: T.StructType, required: list[str] | tuple[str
     return df.select(*cols)
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan over the cores when it yields fewer splits than that.
+
+    A small Parquet file with one or two row groups is read by one or two
+    tasks, which then do all the row-level work (parsing, arithmetic,
+    broadcast joins, encoding of written tables) alone.  Such an input is
+    hash-partitioned on its row key, which is deterministic on a retry.
+    Inputs with enough splits, as large tables always have, are left alone
+    and pay no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, *keys)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -59,10 +75,10 @@ class LabTables:
         return self._read("assay_map")
 
     def qc_lots(self) -> DataFrame:
-        return self._read("qc_lots")
+        return spread(self._read("qc_lots"), ["qc_test", "instrument", "lot"])
 
     def eqa_results(self) -> DataFrame:
-        return self._read("eqa_results")
+        return spread(self._read("eqa_results"), ["source_file", "line_no"])
 
     def analyte_info(self) -> DataFrame:
         return self._read("analyte_info")
