@@ -264,3 +264,34 @@ def specimen_drilldown(eqa: DataFrame, scheme: str, analyte: str) -> DataFrame:
     return (rows.select("source_file", "line_no", "specimen", "result", "target", "std_uncertainty",
                         "bias_pct", "target_u_pct")
                 .orderBy("specimen", "source_file", "line_no"))
+
+
+# Row content that identifies a copied file: everything but the file's own name and time.
+CONTENT_COLUMNS = ["line_no", "scheme", "analyte", "specimen", "result", "target", "std_uncertainty",
+                   "units", "comment"]
+
+
+def duplicate_files(eqa: DataFrame) -> DataFrame:
+    """Result files whose rows equal another file's, line for line.
+
+    Each file is reduced to a fingerprint (row count and two order-free sums
+    of row hashes, summed exactly as decimals), so files are compared by a
+    grouping on the fingerprint, never pairwise.  Each file of a group is
+    listed with the group's size and its original: the earliest modified,
+    then shortest, then first by name.
+    """
+    content = [F.col(c) for c in CONTENT_COLUMNS]
+    per_file = eqa.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.xxhash64(*content).cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.hash(*content).cast("decimal(38,0)")).alias("_h2"),
+        F.max("file_modified").alias("_modified"),
+    )
+    fingerprint = ["n_rows", "_h1", "_h2"]
+    rank = F.struct(F.col("_modified"), F.length("source_file"), F.col("source_file"))
+    groups = (per_file.groupBy(*fingerprint)
+              .agg(F.count(F.lit(1)).alias("n_copies"), F.min(rank).alias("_first"))
+              .where(F.col("n_copies") > 1))
+    return (per_file.join(groups, fingerprint, "inner")
+                    .select("source_file", "n_rows", F.col("_first.source_file").alias("original_file"),
+                            "n_copies"))

@@ -148,3 +148,8 @@ def standard_uncertainty_extract(spark: SparkSession, data_dir: str) -> DataFram
 def bias_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of bias against target per measurand."""
     return eqa.bias_trend(eqa_data(inputs(spark, data_dir)))
+
+
+def eqa_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result files saved more than once (same rows line for line), with their original."""
+    return eqa.duplicate_files(inputs(spark, data_dir).eqa_results())

@@ -420,6 +420,19 @@ FROM retained GROUP BY scheme, analyte"""
 DOC_REQUESTS_LOAD_SQL = "SELECT * FROM mu_doc_requests"
 
 
+EQA_DUPLICATE_FILES_SQL = """
+WITH f AS (
+  SELECT source_file, count(*) AS n_rows, max(file_modified) AS modified,
+         string_agg(concat_ws(chr(31), line_no, coalesce(scheme, chr(0)), coalesce(analyte, chr(0)),
+                              coalesce(specimen, chr(0)), coalesce(result, chr(0)), coalesce(target, chr(0)),
+                              coalesce(CAST(std_uncertainty AS VARCHAR), chr(0)), coalesce(units, chr(0)),
+                              coalesce(comment, chr(0))), chr(30) ORDER BY line_no) AS body
+  FROM eqa_results GROUP BY source_file),
+g AS (SELECT body, count(*) AS n_copies,
+             arg_min(source_file, (modified, length(source_file), source_file)) AS original_file
+      FROM f GROUP BY body HAVING count(*) > 1)
+SELECT f.source_file, f.n_rows, g.original_file, g.n_copies FROM f JOIN g ON f.body = g.body"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "qc_lot_cv": QC_LOT_CV_SQL,
@@ -477,4 +490,5 @@ ORACLE_SQL = {
     "performance_export_per_assay": PERFORMANCE_EXPORT_COMBINED_SQL,
     "mu_full_run": PERFORMANCE_EXPORT_COMBINED_SQL,
     "doc_requests_load": DOC_REQUESTS_LOAD_SQL,
+    "eqa_duplicate_files": EQA_DUPLICATE_FILES_SQL,
 }
