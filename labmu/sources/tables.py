@@ -45,8 +45,13 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     Inputs with enough splits, as large tables always have, are left alone
     and pay no shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    if splits < parallelism:
         return df.repartition(parallelism, *keys)
     return df
 
