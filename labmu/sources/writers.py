@@ -12,6 +12,8 @@ folder name and reads back unchanged.  Missing values are written blank.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,17 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_and_reload_all(tables: dict[str, tuple[DataFrame, str]], threads: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables at once and return each one read back.
+
+    Each write is its own Spark job submitted from a separate thread, so the
+    jobs share the executors instead of waiting for one another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+        futures = {name: pool.submit(write_and_reload, df, path) for name, (df, path) in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def write_csv_per_assay(df: DataFrame, path: str, order_by: list[str], split_large: bool = False) -> None:
     """One folder per assay holding its rows in ``order_by`` order, header, blanks for NULL.
 
