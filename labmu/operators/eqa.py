@@ -52,13 +52,13 @@ def normalize_eqa_results(eqa: DataFrame) -> DataFrame:
 def numeric_results(eqa: DataFrame) -> DataFrame:
     """Rows whose result and target both read as plain numbers, converted to doubles.
 
-    Each text is tested once: the parsed value is NULL exactly when the text
-    is not a number, so the filter keeps rows where both values exist.
+    The pattern test is the filter; the conversion after it is a plain cast,
+    so each text is matched against the pattern once.
     """
     raw = normalize_eqa_results(eqa)
-    parsed = (raw.withColumn("result", parse_numeric("result"))
-                 .withColumn("target", parse_numeric("target")))
-    return parsed.where(F.col("result").isNotNull() & F.col("target").isNotNull())
+    kept = raw.where(numeric_text("result") & numeric_text("target"))
+    return (kept.withColumn("result", F.trim(F.col("result")).cast("double"))
+                .withColumn("target", F.trim(F.col("target")).cast("double")))
 
 
 def non_numeric_results(eqa: DataFrame) -> DataFrame:
