@@ -89,7 +89,7 @@ def assay_mapping_failures(mappings: DataFrame) -> DataFrame:
 def valid_mappings(mappings: DataFrame) -> DataFrame:
     """Mapping rows of assays whose mapping breaks no rule, ratio flag normalised.
 
-    The assay-wide verdict is a second window on the same partitioning as the
+    The assay-wide outcome is a second window on the same partitioning as the
     rule checks, so it adds no shuffle.
     """
     flagged = _rule_flags(mappings)

@@ -434,7 +434,7 @@ g AS (SELECT body, count(*) AS n_copies,
 SELECT f.source_file, f.n_rows, g.original_file, g.n_copies FROM f JOIN g ON f.body = g.body"""
 
 # Query name -> reference SQL.
-ORACLE_SQL = {
+REFERENCE_SQL = {
     "qc_lot_cv": QC_LOT_CV_SQL,
     "qc_data_build": QC_DATA_BUILD_SQL,
     "qc_lot_pool": QC_LOT_POOL_SQL,

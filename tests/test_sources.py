@@ -158,3 +158,20 @@ def test_large_assay_split_into_ordered_parts(spark, scratch_dir):
     assert orders == list(range(2000))
     small_parts = [f for f in os.listdir(os.path.join(out, "assay=Small")) if f.endswith(".csv")]
     assert len(small_parts) == 1
+
+
+def test_missing_required_column_fails(spark, scratch_dir):
+    import pytest
+
+    from labmu.sources.tables import MissingColumnError, read_table
+
+    folder = os.path.join(scratch_dir, "data")
+    spark.createDataFrame([("t", "M1", "L1", 10)], "qc_test string, instrument string, lot string, n long") \
+        .write.parquet(os.path.join(folder, "qc_lots.parquet"))
+    with pytest.raises(MissingColumnError, match="mean"):
+        read_table(spark, folder, "qc_lots")
+    spark.createDataFrame([("t", "M1", "L1", 10, 1.0, 0.1)],
+                          "qc_test string, instrument string, lot string, n long, mean double, uom double") \
+        .write.mode("overwrite").parquet(os.path.join(folder, "qc_lots.parquet"))
+    row = read_table(spark, folder, "qc_lots").first()
+    assert row["intra"] is None and row["uom"] == 0.1
