@@ -20,7 +20,6 @@ from labmu.functions import (
     expanded_uncertainty,
     nan_to_null,
     numeric_text,
-    parse_numeric,
     percent_bias,
     percent_target_uncertainty,
     ratio_bias,
