@@ -9,10 +9,11 @@ substituted once, so a value containing guillemets is never expanded again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labmu.functions import measurand_sentence
+from labmu.operators.sequence import rank_within_groups
 from labmu.schemas import DOC_FIELDS
 
 DEFAULT_TEMPLATE = "standard"
@@ -63,12 +64,20 @@ def render_documents(requests: DataFrame, templates: DataFrame,
     return joined.select("mu_doc_no", "file_name", body.alias("body"))
 
 
+# Width of a hash bucket when numbering copies: 2^54 splits the 64-bit hash
+# range into 1024 buckets, so a very common file name spreads over many tasks.
+COPY_BUCKET_WIDTH = 2 ** 54
+
+
 def number_copies(rendered: DataFrame) -> DataFrame:
     """Add ``copy_no`` (1, 2, ...) among rows sharing a file name.
 
     Writers use it to give each such document its own file instead of
-    letting the last one win.  Requests form a short list per document name.
+    letting the last one win.  Rows are numbered in the order of a hash of
+    their content with the bucketed rank of ``labmu.operators.sequence``, so
+    even a file name shared by a large share of the requests is numbered
+    without gathering its rows in one task.
     """
-    order = [F.col(c).asc_nulls_first() for c in ("mu_doc_no", "body")]
-    copy_no = F.row_number().over(Window.partitionBy("file_name").orderBy(*order))
-    return rendered.withColumn("copy_no", copy_no)
+    keyed = rendered.withColumn("_order", F.xxhash64("mu_doc_no", "file_name", "body"))
+    ranked = rank_within_groups(keyed, ["file_name"], "_order", "copy_no", COPY_BUCKET_WIDTH)
+    return ranked.drop("_order")
