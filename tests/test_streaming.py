@@ -58,3 +58,25 @@ def test_eqa_streams_count_late_files(spark, scratch_dir):
     assert_same_rows(summary, scheme_summary(retained).toPandas())
     a = {r["analyte"]: r for r in summary.collect()}["a"]
     assert (a["n_specimens"], a["bias_pct"], a["bias_sd"], a["target_u_pct"]) == (3, 10.0, 3.0, 4.0)
+
+
+def test_eqa_csv_landing_folder(spark, scratch_dir):
+    from labmu.sources.files import read_eqa_folder
+    from labmu.streaming.eqa_stream import run_eqa_csv_ingest
+
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    os.makedirs(landing)
+
+    def drop(name: str, text: str) -> None:
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    drop("a.csv", "Scheme name,Analyte,Specimen,Result,Targ,Standard Uncertainty\nS,a,1,107,100,4\nS,a,2,<5,100,4\n")
+    first = run_eqa_csv_ingest(spark, landing, out)
+    assert first.count() == 1
+    # A late file with its columns in another order and no uncertainty column.
+    drop("b.csv", "Targ,Result,Specimen,Analyte,Scheme name\n50,44,3,b,S\n")
+    second = run_eqa_csv_ingest(spark, landing, out, max_files_per_trigger=1)
+    expected = eqa.specimen_bias(read_eqa_folder(spark, landing)).toPandas()
+    assert_same_rows(second, expected)
+    assert {(r["analyte"], r["bias_pct"]) for r in second.collect()} == {("a", 7.0), ("b", -12.0)}
