@@ -87,7 +87,11 @@ def output_root(spark: SparkSession) -> str:
         return base.rstrip("/") + "/labmu"
     if not _is_local(spark):
         raise RuntimeError(f"set {OUTPUT_DIR_CONF} or {CHECKPOINT_CONF} to a shared folder")
-    return tempfile.mkdtemp(prefix="labmu-out-")
+    # Local mode only: make one scratch folder and remember it on the session,
+    # so later jobs and stream restarts in this session find the same place.
+    scratch = tempfile.mkdtemp(prefix="labmu-out-")
+    spark.conf.set(OUTPUT_DIR_CONF, scratch)
+    return scratch
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
