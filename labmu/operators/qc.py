@@ -96,13 +96,17 @@ def build_qc_data(qc_lots: DataFrame, mappings: DataFrame,
                   urine_prefix: str = URINE_LOT_PREFIX) -> DataFrame:
     """QC data: routed lots mapped to measurands, in range, de-duplicated.
 
-    Rows are made distinct over all columns of the mapped lot (mapping row
+    Rows are distinct over all columns of the mapped lot (mapping row
     included, as one lot may serve several mapping rows), then projected.
+    For an equi-join, the distinct rows of the join are the join of the
+    distinct rows of each side, so the routed lots are de-duplicated on
+    their six columns before the join (a narrow shuffle, with repeated rows
+    collapsed map-side) and the small mapping on its own.
     """
     lots = normalize_qc_report(qc_lots)
-    routed = route_specimens(lots, csf_instrument, urine_prefix).drop("route")
-    mapped = filter_reportable(map_qc_tests(routed, mappings))
-    return dedupe(with_lot_cv(mapped)).select(*QC_DATA_COLUMNS)
+    routed = dedupe(route_specimens(lots, csf_instrument, urine_prefix).drop("route"))
+    mapped = filter_reportable(map_qc_tests(routed, dedupe(normalize_mappings(mappings))))
+    return with_lot_cv(mapped).select(*QC_DATA_COLUMNS)
 
 
 def rejected_lots(qc_lots: DataFrame, mappings: DataFrame,
