@@ -11,6 +11,7 @@ from labmu.sources.tables import LabTables
 
 
 def inputs(spark: SparkSession, data_dir: str) -> LabTables:
+    """The input tables of a data folder."""
     return LabTables(spark, data_dir)
 
 
@@ -20,10 +21,12 @@ def output_path(spark: SparkSession, name: str) -> str:
 
 
 def qc_data(t: LabTables) -> DataFrame:
+    """QC data of the folder: routed, mapped, in-range, de-duplicated lots."""
     return qc.build_qc_data(t.qc_lots(), t.assay_map())
 
 
 def eqa_data(t: LabTables) -> DataFrame:
+    """EQA data of the folder: retained results joined to the mapping."""
     return eqa.build_eqa_data(t.eqa_results(), t.eqa_exclusions(), t.assay_map())
 
 
