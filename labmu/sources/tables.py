@@ -8,6 +8,7 @@ an error; a missing optional column reads as NULL.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,9 +61,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read input ``name`` from ``data_dir`` with its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
+    """Read input ``name`` from ``data_dir`` with its declared schema.
+
+    With ``optional``, a missing input reads as an empty table instead of
+    failing (an absent exclusion list means nothing is excluded).
+    """
+    try:
+        df = spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        if optional and "PATH_NOT_FOUND" in str(error):
+            return spark.createDataFrame([], schemas.TABLES[name])
+        raise
     return conform(df, schemas.TABLES[name], schemas.REQUIRED.get(name, ()), name)
 
 
@@ -98,4 +108,4 @@ class LabTables:
         return self._read("mu_templates")
 
     def eqa_exclusions(self) -> DataFrame:
-        return self._read("eqa_exclusions")
+        return read_table(self.spark, self.data_dir, "eqa_exclusions", optional=True)

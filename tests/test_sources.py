@@ -175,3 +175,15 @@ def test_missing_required_column_fails(spark, scratch_dir):
         .write.mode("overwrite").parquet(os.path.join(folder, "qc_lots.parquet"))
     row = read_table(spark, folder, "qc_lots").first()
     assert row["intra"] is None and row["uom"] == 0.1
+
+
+def test_absent_exclusion_list_reads_as_empty(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from labmu.sources.tables import read_table
+
+    empty = read_table(spark, scratch_dir, "eqa_exclusions", optional=True)
+    assert empty.count() == 0 and empty.columns == ["scheme", "analyte", "specimen", "reason"]
+    with pytest.raises(AnalysisException):
+        read_table(spark, scratch_dir, "qc_lots")
