@@ -2,6 +2,7 @@
 
     python -m labmu ingest OUT_DATA_DIR --mappings m.csv --qc 'qc/*.xlsx' --eqa eqa/ ...
     python -m labmu run DATA_DIR OUT_DIR [--min-count 10] [--master local[8]]
+    python -m labmu documents DATA_DIR OUT_DIR [--template standard]
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("out_dir")
     run.add_argument("--min-count", type=int, default=10)
 
+    docs = commands.add_parser("documents", help="requests and a template -> rendered documents")
+    docs.add_argument("data_dir")
+    docs.add_argument("out_dir")
+    docs.add_argument("--template", default="standard")
+
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "ingest":
@@ -37,6 +43,11 @@ def main(argv: list[str] | None = None) -> None:
                         targets_workbook=args.targets, doc_requests_csv=args.requests,
                         templates=args.templates)
         print("ingested:", ", ".join(ingest_raw_inputs(spark, raw, args.out_dir)))
+    elif args.command == "documents":
+        from labmu.plans.document_jobs import render_documents
+
+        rendered = render_documents(spark, args.data_dir, args.template, args.out_dir)
+        print(f"rendered {rendered.count()} documents into {args.out_dir}")
     else:
         from labmu.plans.full_run import run_analysis
 
