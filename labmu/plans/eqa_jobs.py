@@ -14,12 +14,12 @@ from labmu.sources.writers import write_and_reload, write_csv_per_assay, write_t
 
 def eqa_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """EQA result rows with lineage; missing target uncertainty becomes 0."""
-    return eqa.normalize_eqa_results(inputs(spark, data_dir).eqa_results())
+    return eqa.normalize_eqa_results(inputs(spark, data_dir).eqa_results(spread_rows=False))
 
 
 def eqa_numeric_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """EQA rows whose result and target are numbers, converted to doubles."""
-    return eqa.numeric_results(inputs(spark, data_dir).eqa_results())
+    return eqa.numeric_results(inputs(spark, data_dir).eqa_results(spread_rows=False))
 
 
 def eqa_non_numeric_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +30,13 @@ def eqa_non_numeric_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eqa_specimen_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent bias and percent target uncertainty of every numeric EQA result."""
-    return eqa.specimen_bias(inputs(spark, data_dir).eqa_results())
+    return eqa.specimen_bias(inputs(spark, data_dir).eqa_results(spread_rows=False))
 
 
 def eqa_exclude_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric results without those listed as known interferences or errors."""
     t = inputs(spark, data_dir)
-    return eqa.exclude_specimens(eqa.specimen_bias(t.eqa_results()), t.eqa_exclusions())
+    return eqa.exclude_specimens(eqa.specimen_bias(t.eqa_results(spread_rows=False)), t.eqa_exclusions())
 
 
 def eqa_gross_outliers(spark: SparkSession, data_dir: str, limit: float = eqa.GROSS_LIMIT) -> DataFrame:
@@ -106,7 +106,8 @@ def eqa_summary_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 def scheme_bias_series(spark: SparkSession, data_dir: str, scheme: str | None = None) -> DataFrame:
     """(target, bias) points per analyte within a scheme (all schemes when None)."""
     t = inputs(spark, data_dir)
-    return eqa.scheme_series(eqa.retained_results(t.eqa_results(), t.eqa_exclusions()), scheme)
+    retained = eqa.retained_results(t.eqa_results(spread_rows=False), t.eqa_exclusions())
+    return eqa.scheme_series(retained, scheme)
 
 
 def assay_bias_series(spark: SparkSession, data_dir: str, assay: str | None = None) -> DataFrame:
@@ -128,8 +129,8 @@ def eqa_specimen_drilldown(spark: SparkSession, data_dir: str, scheme: str | Non
     """
     t = inputs(spark, data_dir)
     if scheme is not None and analyte is not None:
-        return eqa.specimen_drilldown(t.eqa_results(), scheme, analyte)
-    rows = eqa.specimen_bias(t.eqa_results())
+        return eqa.specimen_drilldown(t.eqa_results(spread_rows=False), scheme, analyte)
+    rows = eqa.specimen_bias(t.eqa_results(spread_rows=False))
     return (rows.orderBy("scheme", "analyte", "specimen", "source_file", "line_no")
                 .select("source_file", "line_no", "specimen", "result", "target", "std_uncertainty",
                         "bias_pct", "target_u_pct"))

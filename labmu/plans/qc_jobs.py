@@ -20,7 +20,7 @@ LOT_REPORT_ORDER = ["sort_order", "instrument", "lot"]
 
 def qc_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The QC lot export with the statistics the analysis uses (NaN as NULL)."""
-    return qc.normalize_qc_report(inputs(spark, data_dir).qc_lots())
+    return qc.normalize_qc_report(inputs(spark, data_dir).qc_lots(spread_rows=False))
 
 
 def qc_lot_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def qc_specimen_routing(spark: SparkSession, data_dir: str,
 def qc_test_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots joined to the measurands their QC test feeds, with the reportable range."""
     t = inputs(spark, data_dir)
-    mapped = qc.map_qc_tests(qc.normalize_qc_report(t.qc_lots()), t.assay_map())
+    mapped = qc.map_qc_tests(qc.normalize_qc_report(t.qc_lots(spread_rows=False)), t.assay_map())
     return mapped.select("assay", "measurand", "qc_test", "instrument", "lot", "n", "mean", "uom",
                          "range_lower", "range_upper")
 

@@ -89,11 +89,15 @@ class LabTables:
     def assay_map(self) -> DataFrame:
         return self._read("assay_map")
 
-    def qc_lots(self) -> DataFrame:
-        return spread(self._read("qc_lots"), ["qc_test", "instrument", "lot"])
-
-    def eqa_results(self) -> DataFrame:
-        return spread(self._read("eqa_results"), ["source_file", "line_no"])
+    def qc_lots(self, spread_rows: bool = True) -> DataFrame:
+        """QC lot export; ``spread_rows=False`` for jobs that only filter and project."""
+        df = self._read("qc_lots")
+        return spread(df, ["qc_test", "instrument", "lot"]) if spread_rows else df
+
+    def eqa_results(self, spread_rows: bool = True) -> DataFrame:
+        """EQA result rows; ``spread_rows=False`` for jobs that only filter and project."""
+        df = self._read("eqa_results")
+        return spread(df, ["source_file", "line_no"]) if spread_rows else df
 
     def analyte_info(self) -> DataFrame:
         return self._read("analyte_info")
