@@ -72,3 +72,14 @@ def test_larger_magnitude_never_grades_better(spark, values, limits):
 def test_flagship_plan_never_gathers_everything_in_one_task(spark, sf001):
     plan = performance_jobs.performance_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_fact_rows_are_never_shuffled_for_dimension_joins(spark, sf001):
+    t = LabTables(spark, sf001)
+    eqa_plan = eqa.build_eqa_data(t.eqa_results(), t.eqa_exclusions(), t.assay_map()) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in eqa_plan
+    assert "SortMergeJoin" not in eqa_plan
+    assert eqa_plan.count("BroadcastHashJoin") >= 2
+    qc_plan = qc.build_qc_data(t.qc_lots(), t.assay_map())._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in qc_plan and "BroadcastHashJoin" in qc_plan
