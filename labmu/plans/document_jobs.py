@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labmu.operators import documents
 from labmu.plans.common import inputs, output_path
-from labmu.sources.writers import write_and_reload
+from labmu.sources.writers import write_and_reload, write_documents
 
 
 def doc_requests_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +23,20 @@ def document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_documents(spark: SparkSession, data_dir: str,
                      template_id: str = documents.DEFAULT_TEMPLATE,
                      out_dir: str | None = None) -> DataFrame:
-    """Fill the template once per request row and write the documents as a table.
+    """Fill the template once per request row and write the documents.
 
-    The written table keeps one row per request; ``copy_no`` numbers rows
-    that share a file name, so equal names never overwrite one another.
+    ``<out_dir>/table`` keeps one row per request, with ``copy_no`` numbering
+    rows that share a file name; ``<out_dir>/files`` holds one text file per
+    document, so equal file names never overwrite one another.
     """
     out_dir = out_dir or output_path(spark, "documents")
     t = inputs(spark, data_dir)
     rendered = documents.render_documents(t.doc_requests(), t.templates(), template_id)
-    numbered = documents.number_copies(rendered)
-    written = write_and_reload(numbered, out_dir)
+    written = write_and_reload(documents.number_copies(rendered), f"{out_dir}/table")
+    write_documents(written, f"{out_dir}/files")
     return written.select("mu_doc_no", "file_name", "body")
 
 
-def documents_written(spark: SparkSession, path: str) -> DataFrame:
-    """Read back a written documents table."""
-    return spark.read.parquet(path).select("mu_doc_no", "file_name", "copy_no", F.col("body"))
+def documents_written(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Read back the documents table written by ``render_documents``."""
+    return spark.read.parquet(f"{out_dir}/table").select("mu_doc_no", "file_name", "copy_no", F.col("body"))

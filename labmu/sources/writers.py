@@ -78,6 +78,19 @@ def write_csv_single(df: DataFrame, path: str, order_by: list[str]) -> None:
        .csv(path))
 
 
+def write_documents(numbered: DataFrame, path: str) -> None:
+    """One text file per rendered document, in a folder named after it.
+
+    ``numbered`` has ``file_name``, ``copy_no`` and ``body``; the folder is
+    ``document=<file name>`` for the first copy and ``<file name> (n)`` for
+    later ones, so documents with equal names are all kept.
+    """
+    name = F.when(F.col("copy_no") > 1,
+                  F.concat(F.col("file_name"), F.lit(" ("), F.col("copy_no").cast("string"), F.lit(")")))
+    (numbered.select(F.coalesce(name, F.col("file_name")).alias("document"), "body")
+             .write.mode("overwrite").partitionBy("document").text(path))
+
+
 def read_csv_per_assay(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read back a per-assay CSV report; ``assay`` comes from the folder names."""
     reader = spark.read.option("header", True)

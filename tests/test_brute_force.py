@@ -51,3 +51,16 @@ def test_preview_is_the_first_rows_in_order(spark, odd):
     got_keys = [(r["qc_test"], r["mean"]) for r in got]
     want = [(t, None if (m is None or m != m) else m) for t, m in keys[:5]]
     assert got_keys == want
+
+
+def test_one_file_per_document(spark, odd, scratch_dir):
+    out = os.path.join(scratch_dir, "docs")
+    rows = document_jobs.render_documents(spark, odd, out_dir=out).collect()
+    folders = [f for f in os.listdir(os.path.join(out, "files")) if f.startswith("document=")]
+    assert len(folders) == len(rows)
+    bodies = []
+    for folder in folders:
+        parts = [p for p in os.listdir(os.path.join(out, "files", folder)) if p.startswith("part-")]
+        assert len(parts) == 1
+        bodies.append(open(os.path.join(out, "files", folder, parts[0]), encoding="utf-8").read()[:-1])
+    assert sorted(bodies) == sorted(r["body"] for r in rows)
