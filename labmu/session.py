@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -99,15 +99,25 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def unique_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder for state that must not collide with an earlier run."""
-    return job_dir(spark, *parts, uuid.uuid4().hex)
+_shipped: set[str] = set()
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's os functions can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Functions that run on the executors import it there, and a worker's
+    import path need not hold the folder that the driver imported it from.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="labmu-package-"), "labmu.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, names in os.walk(package):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)
