@@ -22,17 +22,13 @@ stay separate.  Decoding gives back the bytes, of which the text was made.
 from __future__ import annotations
 
 import base64
-import struct
-import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +36,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from labmu.llm import vectors as v
+from labmu.llm.packing import gather, pack, unpack
+from labmu.llm.word_split import split
 
 BLOCK_BYTES = 4 << 20
-_WHITE, _LETTER, _NUMBER, _OTHER = range(4)
-_TAILS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -51,60 +47,6 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
 
 
-@cache
-def _classes() -> np.ndarray:
-    """Class of every code point: white space, letter, number or other."""
-    table = np.full(0x110000, _OTHER, np.uint8)
-    for code in range(0x110000):
-        kind = unicodedata.category(chr(code))[0]
-        if kind in "LN":
-            table[code] = _LETTER if kind == "L" else _NUMBER
-    table[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _WHITE
-    return table
-
-
-def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each character of UTF-8 bytes starts, and its class."""
-    places = np.flatnonzero((data & 0xC0) != 0x80)
-    codes = data[places].astype(np.int32)
-    longer = np.flatnonzero(codes >= 0x80)
-    lead, at = codes[longer], places[longer]
-    extra = 1 + (lead >= 0xE0) + (lead >= 0xF0)
-    code = lead & (0x3F >> extra)
-    for k in range(1, 4):
-        has = extra >= k
-        code[has] = code[has] << 6 | data[at[has] + k] & 0x3F
-    codes[longer] = code
-    return places, _classes()[codes]
-
-
-def split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start in the bytes, and each row's first word with the total at the end.
-
-    A word is an English contraction's tail ('s 't 're 've 'm 'll 'd), a run of
-    letters, of numbers or of other characters with one space before it if there
-    is one, or white space: a run but for its last character if a word follows.
-    """
-    places, kind = _characters(data)
-    n = len(places)
-    row_start = np.zeros(n + 1, bool)
-    row_start[np.searchsorted(places, offsets)] = True
-    opens = row_start.copy()
-    opens[1:n] |= kind[1:] != kind[:-1]
-    before = np.flatnonzero((kind[:-1] == _WHITE) & (kind[1:] != _WHITE) & ~row_start[1:n]) if n else places
-    opens[before] = True
-    opens[before[data[places[before]] == 32] + 1] = False
-    quote = np.flatnonzero((data[places] == 39) & opens[:n])
-    for tail in _TAILS:
-        fits = quote[quote + len(tail) < n]
-        for k, letter in enumerate(tail, 1):
-            fits = fits[(data[places[fits + k]] == letter) & ~row_start[fits + k]]
-        opens[fits + 1] = False
-        opens[fits + 1 + len(tail)] = True
-    starts = places[opens[:n]]
-    return starts, np.searchsorted(starts, offsets)
-
-
 class _Block:
     """The words of a block's texts, numbered from the most frequent on."""
 
@@ -123,26 +65,6 @@ class _Block:
         return number[self.inverse]
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    """Compressed arrays; bytes of one weight lie together, as high ones are mostly zero."""
-    parts = []
-    for array in arrays:
-        parts += [struct.pack("<BQ", array.itemsize, len(array)),
-                  array.view(np.uint8).reshape(len(array), array.itemsize).T.tobytes()]
-    return zstandard.compress(b"".join(parts), 3)
-
-
-def _unpack(packed: bytes) -> list[np.ndarray]:
-    data, at, out = zstandard.decompress(packed), 0, []
-    while at < len(data):
-        size, count = struct.unpack_from("<BQ", data, at)
-        at += 9
-        planes = np.frombuffer(data, np.uint8, size * count, at).reshape(size, count)
-        out.append(np.ascontiguousarray(planes.T).view(f"<u{size}").ravel())
-        at += size * count
-    return out
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
     """Number, hash and rows of each block that this task reads."""
     number = TaskContext.get().partitionId() << 32
@@ -163,8 +85,8 @@ def _send_words(shards: int):
             rows = []
             for at in np.split(order, cuts[1:]) if len(names) else []:
                 sizes = ends[at] - starts[at]
-                rows.append(_pack(np.diff(at, prepend=0).astype(np.uint32), sizes.astype(np.uint32),
-                                  block.data[_gather(starts[at], sizes)]))
+                rows.append(pack(np.diff(at, prepend=0).astype(np.uint32), sizes.astype(np.uint32),
+                                  block.data[gather(starts[at], sizes)]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names), pa.array([number] * len(names), pa.int64()),
                  pa.array([check] * len(names), pa.int64()), pa.array(rows, pa.binary())],
@@ -180,7 +102,7 @@ def _encode_words(ranks):
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                step, sizes, letters = _unpack(batch.column("packed")[row].as_py())
+                step, sizes, letters = unpack(batch.column("packed")[row].as_py())
                 data, ends = letters.tobytes(), np.cumsum(sizes, dtype=np.int64)
                 ids = []
                 for start, end in zip((ends - sizes).tolist(), ends.tolist(), strict=True):
@@ -189,7 +111,7 @@ def _encode_words(ranks):
                     if found is None:
                         found = known[word] = encode(word.decode())
                     ids.append(found)
-                packed = _pack(step, np.fromiter(map(len, ids), np.uint32, len(ids)),
+                packed = pack(step, np.fromiter(map(len, ids), np.uint32, len(ids)),
                                np.fromiter(chain.from_iterable(ids), np.uint32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("block").slice(row, 1), batch.column("check").slice(row, 1),
@@ -202,19 +124,13 @@ def _send_places(kind: pa.DataType):
         for number, check, batch in _blocks(batches):
             block = _Block(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([check]), pa.array([_pack(block.numbers())], pa.binary()),
+                [pa.array([number]), pa.array([check]), pa.array([pack(block.numbers())], pa.binary()),
                  pa.array([batch.column("key").to_pylist()], pa.list_(kind)),
                  pa.array([np.diff(block.first)], pa.list_(pa.int64()))],
                 ["block", "check", "packed", "keys", "counts"])
     return run
 
 
-def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Places of the runs ``start`` to ``start + size``, one after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
 def _join(table: pa.Table) -> pa.Table:
     """A block's documents: the ids of its words in the order of their places."""
     rows = table.to_pylist()
@@ -224,7 +140,7 @@ def _join(table: pa.Table) -> pa.Table:
     numbers, sizes, ids = [], [], []
     for row in rows:
         if row["keys"] is None:
-            step, size, found = _unpack(row["packed"])
+            step, size, found = unpack(row["packed"])
             numbers.append(np.cumsum(step, dtype=np.int64))
             sizes.append(size.astype(np.int64))
             ids.append(found)
@@ -234,9 +150,9 @@ def _join(table: pa.Table) -> pa.Table:
         size, flat_ids = np.concatenate(sizes), np.concatenate(ids).astype(np.int32)
         order = np.argsort(np.concatenate(numbers))
         size, start = size[order], (np.cumsum(size) - size)[order]
-        places = _unpack(home["packed"])[0]
+        places = unpack(home["packed"])[0]
         lengths = size[places]
-        flat = flat_ids[_gather(start[places], lengths)]
+        flat = flat_ids[gather(start[places], lengths)]
     ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
     keys = pa.array(home["keys"], table.schema.field("keys").type.value_type)
     return pa.table([keys, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))],
@@ -271,7 +187,7 @@ class TokenBytes:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return self.bytes[_gather(self.starts[ids], self.sizes[ids])].tobytes()
+        return self.bytes[gather(self.starts[ids], self.sizes[ids])].tobytes()
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -9,14 +9,25 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmu.llm import byte_pairs, decontaminate, quality, secrets, simhash
-from labmu.session import ship_package
+from labmu.llm import (
+    byte_pairs,
+    chat,
+    decontaminate,
+    languages,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    token_files,
+)
+from labmu.session import job_dir, ship_package
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +100,54 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = simhash.group(table(spark, data_dir, "documents"))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                           "component_id")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of each document's ids, read back from token files."""
+    ship_package(spark)
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    path = job_dir(spark, "token_files", uuid.uuid4().hex)
+    return token_files.store(table(spark, data_dir, "documents"), vocabulary, 2, path).drop("packed")
+
+
+def greedy_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of words and tokens of each document by greedy longest match."""
+    ship_package(spark)
+    return token_counts.count_tokens(table(spark, data_dir, "documents"), byte_ranks())
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page, from a text model of the documents and its surroundings."""
+    ship_package(spark)
+    return languages.identify(table(spark, data_dir, "pages"), languages.fit_text(table(spark, data_dir, "documents")))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back and sum up what was found.
+
+    Returns the number of turns, a digest of roles and texts, length and digest of
+    the text under the loss mask, and the formatted length.
+    """
+    ship_package(turns.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for conv, text, loss in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = [(role, said) for role, said, _, _ in chat.parse(text)]
+                learned = "".join(chat.unescape(text[s["start"]:s["end"]]) for s in loss)
+                rows.append({
+                    "conv_id": conv, "n_turns": len(found),
+                    "turns_sha256": _sha256("".join(f"{role}\n{said}\n" for role, said in found)),
+                    "loss_chars": len(learned), "loss_sha256": _sha256(learned), "formatted_chars": len(text)})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+    return chat.format_conversations(turns).mapInArrow(
+        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
