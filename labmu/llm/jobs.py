@@ -22,6 +22,7 @@ from labmu.llm import (
     decontaminate,
     languages,
     quality,
+    repeats,
     secrets,
     simhash,
     token_counts,
@@ -117,6 +118,15 @@ def greedy_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(table(spark, data_dir, "documents"), byte_ranks())
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier documents, and a digest of the rest."""
+    ship_package(spark)
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page, from a text model of the documents and its surroundings."""
     ship_package(spark)

@@ -27,7 +27,7 @@ from labmu.llm import vectors as v
 from labmu.session import ensure_checkpoint_dir
 
 PIECE_BITS = 16
-TEXT_WEIGHT = 1 / 3       # pieces overlap, so three tell about as much as one
+TEXT_WEIGHT = 0.1         # pieces overlap and repeat, so each tells little by itself
 SMOOTHING = 5.0           # pages that a wider group's shares count for
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
 _DECLARED = r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)"""
@@ -124,7 +124,8 @@ def identify(pages: DataFrame, model: TextModel, key: str = "page_id", url: str
         return read.select(F.col("key").alias(key), F.lit(None).cast("string").alias("lang"),
                            F.lit(None).cast("double").alias("probability"), F.lit(None).cast("string").alias("text_lang"),
                            F.nullif("declared", F.lit("")).alias("declared"))
-    scored = score_texts(read, model, "body").withColumn("first", _best("scores").cast("int")).checkpoint()
+    scored = score_texts(read, model, "body").withColumn(
+        "first", F.when(F.array_max("scores") < 0, _best("scores").cast("int"))).checkpoint()
 
     def shares(by: str) -> DataFrame:
         return scored.groupBy(by).agg(F.array(*(F.count(F.when(F.col("first") == k, 1)) for k in range(count))).alias(f"{by}_n"))
@@ -142,8 +143,9 @@ def identify(pages: DataFrame, model: TextModel, key: str = "page_id", url: str
 
     def prior(k: int) -> Column:
         own = F.when(F.col("first") == k, 1).otherwise(0)
-        domain = (F.col("domain_n")[k] - own + SMOOTHING * F.lit(overall[k])) / (summed("domain_n") - 1 + SMOOTHING)
-        return F.log((F.col("host_n")[k] - own + SMOOTHING * domain) / (summed("host_n") - 1 + SMOOTHING))
+        one = F.when(F.col("first").isNull(), 0).otherwise(1)
+        domain = (F.col("domain_n")[k] - own + SMOOTHING * F.lit(overall[k])) / (summed("domain_n") - one + SMOOTHING)
+        return F.log((F.col("host_n")[k] - own + SMOOTHING * domain) / (summed("host_n") - one + SMOOTHING))
 
     joined = scored
     for by in ("host", "domain", "suffix", "declared"):
@@ -153,5 +155,5 @@ def identify(pages: DataFrame, model: TextModel, key: str = "page_id", url: str
     chance = 1 / F.aggregate("sums", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("sums")))
     return joined.select(
         F.col("key").alias(key), names[_best("sums").cast("int")].alias("lang"), chance.alias("probability"),
-        F.when(F.array_max("scores") < 0, names[F.col("first")]).alias("text_lang"),
+        names[F.col("first")].alias("text_lang"),
         F.nullif("declared", F.lit("")).alias("declared"))
