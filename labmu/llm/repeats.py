@@ -34,7 +34,7 @@ from labmu.llm import vectors as v
 from labmu.llm.packing import pack, unpack
 
 LENGTH = 50
-PIECE = 12
+PIECE = 24               # long enough to be rare by chance; three times eight bytes
 BLOCK_BYTES = 4 << 20
 _BEFORE = LENGTH - PIECE                # bytes before an anchor that its strings reach
 _WIDTH = _BEFORE + LENGTH
@@ -44,20 +44,28 @@ _NO_ID = np.int64(np.iinfo(np.int64).max)
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the anchors of all strings within a row, and their hashes."""
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for row, stop in v.row_ranges(offsets):
+        start, end = offsets[row], offsets[stop]
+        place, found = _anchors(data[start:end], offsets[row:stop + 1] - start)
+        places.append(place + start)
+        hashes.append(found)
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = offsets[:-1][np.diff(offsets) >= LENGTH]
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    part = data.astype(np.uint64)
+    eight = data.astype(np.uint64)
     for size in (1, 2, 4):
-        if size == 4:
-            four = part
-        part = part[:-size] | part[size:] << np.uint64(8 * size)
-    hashes = v.mix(part[:-4] * np.uint64(0x9E3779B97F4A7C15) + four[8:8 + len(part) - 4])
+        eight = eight[:-size] | eight[size:] << np.uint64(8 * size)
+    odd = np.uint64(0x9E3779B97F4A7C15)
+    hashes = v.mix(v.mix(eight[:-16] * odd + eight[8:-8]) * odd + eight[16:])
     # The smallest hash of each string, the first of equal ones.
     least = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
-    for size in (1, 2, 4, 8, 16):
+    for size in (1, 2, 4, 8, _BEFORE + 1 - 16):
         least = np.minimum(least[:-size], least[size:])
-    least = np.minimum(least[:-(_BEFORE + 1 - 32)], least[_BEFORE + 1 - 32:])
     inside = np.zeros(len(data) + 1, np.int8)
     inside[starts] += 1
     inside[offsets[1:][np.diff(offsets) >= LENGTH] - LENGTH + 1] -= 1
@@ -167,10 +175,13 @@ def earlier(around: np.ndarray, before: np.ndarray, after: np.ndarray, keys: np.
     """For each string around an anchor, as a bit, whether a smaller key has it too."""
     column = np.arange(_WIDTH)
     inside = (column >= _BEFORE - before[:, None].astype(int)) & (column < _BEFORE + after[:, None].astype(int))
-    codes = np.where(inside, around.astype(np.uint16) + 1, 0).astype(np.uint16)
-    flat, bounds = codes.view(np.uint8).ravel(), np.arange(len(codes) + 1) * 2 * _WIDTH
+    words = np.zeros((len(around), -(-_WIDTH // 8) * 8), np.uint8)
+    words[:, :_WIDTH] = np.where(inside, around, 0)
+    hashes = before.astype(np.uint64) << np.uint64(8) | after
+    for word in words.view(np.uint64).T:
+        hashes = v.mix(hashes * np.uint64(0x9E3779B97F4A7C15) + word)
     # Equal surroundings count once, with the smallest key.
-    _, example, kind = np.unique(v.span_hashes(flat, bounds[:-1], bounds[1:]), return_index=True, return_inverse=True)
+    _, example, kind = np.unique(hashes, return_index=True, return_inverse=True)
     least = np.full(len(example), _NO_ID)
     np.minimum.at(least, kind, keys)
     first = np.repeat(least[:, None], _BEFORE + 1, axis=1)
@@ -179,7 +190,9 @@ def earlier(around: np.ndarray, before: np.ndarray, after: np.ndarray, keys: np.
     varied = np.flatnonzero(size[group] > 1)
     if len(varied):
         # A code of its own ends each row, so no string goes over it.
-        text = np.concatenate([codes[example[varied]], np.full((len(varied), 1), 300, np.uint16)], axis=1)
+        some = example[varied]
+        codes = np.where(inside[some], around[some].astype(np.uint16) + 1, 0)
+        text = np.concatenate([codes, np.full((len(varied), 1), 300)], axis=1)
         rank = _ranks(text.ravel()).reshape(len(varied), -1)[:, :_BEFORE + 1]
         smallest = np.full(rank.max() + 1, _NO_ID)
         np.minimum.at(smallest, rank, first[varied])

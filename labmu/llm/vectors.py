@@ -13,8 +13,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Text bytes worked on at once; a longer text makes a slice of its own.
-SLICE_BYTES = 2 << 20
+# Text bytes worked on at once, so that their arrays stay in the processor's cache;
+# a longer text makes a slice of its own.
+SLICE_BYTES = 1 << 19
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -42,12 +43,18 @@ def sliced(batches: Iterator[pa.RecordBatch], text: str,
     """Cut batches into runs of whole rows of about ``size`` text bytes."""
     for batch in batches:
         _, offsets = buffers(batch.column(text))
-        row, rows = 0, batch.num_rows
-        while row < rows:
-            stop = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
-            stop = min(max(stop, row + 1), rows)
+        for row, stop in row_ranges(offsets, size):
             yield batch.slice(row, stop - row)
-            row = stop
+
+
+def row_ranges(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Runs of rows, first and end, of about ``size`` bytes."""
+    row, rows = 0, len(offsets) - 1
+    while row < rows:
+        stop = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
+        stop = min(max(stop, row + 1), rows)
+        yield row, stop
+        row = stop
 
 
 def mix(value: np.ndarray) -> np.ndarray:
