@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A result or target is a number when, after trimming blanks, it is an optional
 # sign, digits with an optional fraction (or a bare fraction), then an optional
 # exponent.  Text such as NaN, inf, 1d, 1_0, 0x1p3 or 12,5 is not a number.
-NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Coverage factor of the expanded uncertainty, and the z value that turns an
 # imprecision into its share of total analytical error.
@@ -97,13 +97,16 @@ EXACT_SUM_TYPE = "decimal(38,12)"
 def decimal_mean(c: Column | str) -> Column:
     """Aggregate: mean whose sum is exact, so it does not depend on partitioning.
 
-    Each double is converted to a 12-place decimal and summed exactly; the sum
-    is converted back to a double once and divided by the count.  A plain
+    Each double is converted to a 12-place decimal and summed exactly.  What the
+    decimal can't hold (digits past the twelfth place, values from 1e15 on) is
+    summed beside it in doubles.  A plain
     double ``avg`` can land either side of a rounding tie depending on the
     order in which partitions are merged.
     """
-    total = F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
-    return F.try_divide(total, F.count(_col(c)).cast("double"))
+    value = _col(c)
+    exact = F.when(F.abs(value) < F.lit(1e15), value).otherwise(F.lit(0.0)).cast(EXACT_SUM_TYPE)
+    total = F.sum(F.when(value.isNotNull(), exact)).cast("double") + F.sum(value - exact.cast("double"))
+    return F.try_divide(total, F.count(value).cast("double"))
 
 
 def exact_mean(c: Column | str, digits: int) -> Column:

@@ -120,21 +120,28 @@ def map_eqa_results(specimens: DataFrame, mappings: DataFrame) -> DataFrame:
     once with NULL assay and measurand; a mapping row without results once
     with NULL result columns.  NULL keys never match.
     """
+    return match_results(specimens, mappings).unionByName(resultless_measurands(specimens, mappings))
+
+
+def match_results(specimens: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Results with their mapping rows, or one row with NULL assay where none matches.
+
+    A left join that streams the results past the small mapping.
+    """
+    m = normalize_mappings(mappings).select("assay", "measurand", "scheme", "analyte")
+    return specimens.join(m, ["scheme", "analyte"], "left").select(*EQA_DATA_COLUMNS)
+
+
+def resultless_measurands(results: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Mapping rows whose scheme and analyte no result has, with NULL result columns."""
     m = normalize_mappings(mappings).select("assay", "measurand", "scheme", "analyte")
     keys = ["scheme", "analyte"]
-    spec = specimens.select("scheme", "analyte", "source_file", "line_no", "specimen",
-                            "result", "target", "bias_pct", "target_u_pct")
-    # Results with their mapping rows, or one row with NULL assay when none
-    # matches: a left join streaming the results past the broadcast mapping.
-    with_mapping = spec.join(m, keys, "left")
-    seen = spec.select(*keys).distinct()
-    resultless = m.join(seen, keys, "left_anti")
+    resultless = m.join(results.select(*keys).distinct(), keys, "left_anti")
     for c, t in [("source_file", "string"), ("line_no", "bigint"), ("specimen", "string"),
                  ("result", "double"), ("target", "double"), ("bias_pct", "double"),
                  ("target_u_pct", "double")]:
         resultless = resultless.withColumn(c, F.lit(None).cast(t))
-    return (with_mapping.select(*EQA_DATA_COLUMNS)
-            .unionByName(resultless.select(*EQA_DATA_COLUMNS)))
+    return resultless.select(*EQA_DATA_COLUMNS)
 
 
 def build_eqa_data(eqa: DataFrame, exclusions: DataFrame, mappings: DataFrame,

@@ -119,17 +119,12 @@ def rejected_lots(qc_lots: DataFrame, mappings: DataFrame,
     'out of range' row for that assay and measurand.
     """
     routed = route_specimens(normalize_qc_report(qc_lots), csf_instrument, urine_prefix).drop("route")
-    m = normalize_mappings(mappings).select("qc_test", "assay", "measurand", "range_lower", "range_upper")
-    cols = ["assay", "measurand", "qc_test", "instrument", "lot", "n", "mean"]
-    out_of_range = (routed.join(m, "qc_test", "inner")
-                    .where(~F.coalesce(F.col("mean").between(F.col("range_lower"), F.col("range_upper")),
-                                       F.lit(False)))
-                    .select(*cols, F.lit("out of range").alias("reason")))
-    unmapped = (routed.join(m.select("qc_test"), "qc_test", "left_anti")
-                .select(F.lit(None).cast("string").alias("assay"),
-                        F.lit(None).cast("string").alias("measurand"),
-                        *cols[2:], F.lit("unmapped").alias("reason")))
-    return out_of_range.unionByName(unmapped)
+    m = normalize_mappings(mappings).select("qc_test", "assay", "measurand", "range_lower", "range_upper",
+                                            F.lit(True).alias("_mapped"))
+    in_range = F.coalesce(F.col("mean").between(F.col("range_lower"), F.col("range_upper")), F.lit(False))
+    return (routed.join(m, "qc_test", "left").where(F.col("_mapped").isNull() | ~in_range)
+            .select("assay", "measurand", "qc_test", "instrument", "lot", "n", "mean",
+                    F.when(F.col("_mapped"), "out of range").otherwise("unmapped").alias("reason")))
 
 
 def filter_min_count(qc_data: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
@@ -224,10 +219,13 @@ def lot_summary_long(qc_data: DataFrame, mappings: DataFrame,
     Valid assays only, and not those where one lot cell holds two rows.  A
     measurand without lots gets one row with NULL instrument, lot and values.
     """
-    keep = lot_report_mappings(qc_data, mappings, min_count).select("assay", "measurand", "sort_order")
-    return (keep.join(_lot_rows(qc_data, min_count), ["assay", "measurand"], "left")
-                .select("assay", "measurand", "sort_order", "instrument", "lot",
-                        "n", "mean", "uom", "cv_pct"))
+    keys = ["assay", "measurand"]
+    keep = lot_report_mappings(qc_data, mappings, min_count).select(*keys, "sort_order")
+    lots = _lot_rows(qc_data, min_count)
+    # Lots pass the small mapping; measurands without lots are added by their keys.
+    empty = keep.join(lots.select(*keys).distinct(), keys, "left_anti")
+    return (lots.join(keep, keys).unionByName(empty, allowMissingColumns=True)
+            .select(*keys, "sort_order", "instrument", "lot", "n", "mean", "uom", "cv_pct"))
 
 
 def lot_report(qc_data: DataFrame, mappings: DataFrame, min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
@@ -250,22 +248,22 @@ def lot_report(qc_data: DataFrame, mappings: DataFrame, min_count: int = DEFAULT
 LOT_STATISTICS = ["n", "mean", "uom", "cv_pct"]
 
 
-def pivot_lots(lot_rows: DataFrame, lots: list[tuple[str, str]], max_columns: int = 2000) -> DataFrame:
+def pivot_lots(lot_rows: DataFrame, lots: list[tuple[str, str]]) -> DataFrame:
     """Wide lot table: one row per measurand, a column per instrument, lot and statistic.
 
     ``lot_rows`` is long form (``lot_summary_long`` or ``lot_report``),
     usually narrowed to one assay.  The lot columns are given explicitly, in
-    the wanted order, and their number is checked against ``max_columns``:
-    the column count of a wide table grows with the number of lots, so the
-    long form is what scales, and this is for presentation of a bounded set.
+    the wanted order: their number grows with the number of lots, so the long
+    form is what scales, and this is for presentation of a chosen set.  A cell
+    that two rows claim is an error.
     """
-    if len(lots) * len(LOT_STATISTICS) > max_columns:
-        raise ValueError(f"{len(lots)} lots give more than {max_columns} columns; use the long form")
+    keys = ["assay", "measurand", "sort_order", "_label"]
     label = F.concat_ws(" | ", F.col("instrument"), F.col("lot"))
+    doubled = F.raise_error(F.concat(F.lit("two rows for lot "), F.col("_label"), F.lit(" of "), F.col("measurand")))
     values = [f"{instrument} | {lot}" for instrument, lot in lots]
-    aggs = [F.first(c, ignorenulls=True).alias(c) for c in LOT_STATISTICS]
-    wide = (lot_rows.withColumn("_label", label)
-                    .groupBy("assay", "measurand", "sort_order")
-                    .pivot("_label", values)
-                    .agg(*aggs))
+    cells = (lot_rows.withColumn("_label", label).where(F.col("_label").isin(values) | F.col("lot").isNull())
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *(F.first(c).alias(c) for c in LOT_STATISTICS))
+             .withColumn("n", F.when(F.col("_rows") > 1, doubled.cast("long")).otherwise(F.col("n"))))
+    wide = (cells.groupBy("assay", "measurand", "sort_order").pivot("_label", values)
+                 .agg(*(F.first(c, ignorenulls=True).alias(c) for c in LOT_STATISTICS)))
     return wide.orderBy("assay", F.asc_nulls_last("sort_order"))

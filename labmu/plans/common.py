@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmu.operators import eqa, qc
-from labmu.session import job_dir
+from labmu.session import job_dir, source_key
 from labmu.sources.tables import LabTables
+from labmu.sources.writers import write_and_reload
 
 
 def inputs(spark: SparkSession, data_dir: str) -> LabTables:
@@ -15,9 +18,30 @@ def inputs(spark: SparkSession, data_dir: str) -> LabTables:
     return LabTables(spark, data_dir)
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Folder of one job's output under the session's output root."""
-    return job_dir(spark, name)
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of one job's output for one data folder, under the session's output root."""
+    return job_dir(spark, name, source_key(data_dir))
+
+
+def build_eqa_table(t: LabTables, path: str) -> DataFrame:
+    """Write the EQA data of the folder and read it back.
+
+    The results are read once: the measurands without results follow from the
+    keys in the written rows, and are added to them.
+    """
+    mappings = t.assay_map()
+    retained = eqa.retained_results(t.eqa_results(), t.eqa_exclusions())
+    written = write_and_reload(eqa.match_results(retained, mappings), path)
+    eqa.resultless_measurands(written, mappings).write.mode("append").parquet(path)
+    return t.spark.read.parquet(path)
+
+
+def build_tables(t: LabTables, qc_path: str, eqa_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the QC and the EQA data side by side and read both back."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        building = pool.submit(build_eqa_table, t, eqa_path)
+        qc_rows = write_and_reload(qc_data(t), qc_path)
+        return qc_rows, building.result()
 
 
 def qc_data(t: LabTables) -> DataFrame:

@@ -29,14 +29,9 @@ def render_documents(spark: SparkSession, data_dir: str,
     rows that share a file name; ``<out_dir>/files`` holds one text file per
     document, so equal file names never overwrite one another.
     """
-    out_dir = out_dir or output_path(spark, "documents")
+    out_dir = out_dir or output_path(spark, data_dir, "documents")
     t = inputs(spark, data_dir)
     rendered = documents.render_documents(t.doc_requests(), t.templates(), template_id)
     written = write_and_reload(documents.number_copies(rendered), f"{out_dir}/table")
     write_documents(written, f"{out_dir}/files")
     return written.select("mu_doc_no", "file_name", "body")
-
-
-def documents_written(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Read back the documents table written by ``render_documents``."""
-    return spark.read.parquet(f"{out_dir}/table").select("mu_doc_no", "file_name", "copy_no", F.col("body"))

@@ -3,40 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from labmu.operators import analyte_info, eqa
+from labmu.operators.common import select_scope
 from labmu.operators.mappings import assays_without_eqa as mapping_assays_without_eqa
 from labmu.operators.status import assay_failures
-from labmu.plans.common import eqa_data, inputs, output_path, status_rows
+from labmu.plans.common import build_eqa_table, eqa_data, inputs, output_path, status_rows
 from labmu.sources.writers import write_and_reload, write_csv_per_assay, write_table
 
 
 def eqa_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """EQA result rows with lineage; missing target uncertainty becomes 0."""
-    return eqa.normalize_eqa_results(inputs(spark, data_dir).eqa_results(spread_rows=False))
+    return eqa.normalize_eqa_results(inputs(spark, data_dir).eqa_results())
 
 
 def eqa_numeric_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """EQA rows whose result and target are numbers, converted to doubles."""
-    return eqa.numeric_results(inputs(spark, data_dir).eqa_results(spread_rows=False))
+    return eqa.numeric_results(inputs(spark, data_dir).eqa_results())
 
 
 def eqa_non_numeric_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of EQA rows with a non-numeric result or target, written as a table."""
     rows = eqa.non_numeric_results(inputs(spark, data_dir).eqa_results())
-    return write_and_reload(rows, output_path(spark, "eqa_non_numeric_results"))
+    return write_and_reload(rows, output_path(spark, data_dir, "eqa_non_numeric_results"))
 
 
 def eqa_specimen_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent bias and percent target uncertainty of every numeric EQA result."""
-    return eqa.specimen_bias(inputs(spark, data_dir).eqa_results(spread_rows=False))
+    return eqa.specimen_bias(inputs(spark, data_dir).eqa_results())
 
 
 def eqa_exclude_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric results without those listed as known interferences or errors."""
     t = inputs(spark, data_dir)
-    return eqa.exclude_specimens(eqa.specimen_bias(t.eqa_results(spread_rows=False)), t.eqa_exclusions())
+    return eqa.exclude_specimens(eqa.specimen_bias(t.eqa_results()), t.eqa_exclusions())
 
 
 def eqa_gross_outliers(spark: SparkSession, data_dir: str, limit: float = eqa.GROSS_LIMIT) -> DataFrame:
@@ -63,7 +63,7 @@ def eqa_map_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eqa_data_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the EQA data table (retained results mapped to measurands) and write it."""
-    return write_and_reload(eqa_data(inputs(spark, data_dir)), output_path(spark, "eqa_data"))
+    return build_eqa_table(inputs(spark, data_dir), output_path(spark, data_dir, "eqa_data"))
 
 
 def eqa_unmapped_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,26 +87,24 @@ def eqa_ratio_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def eqa_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias summary per measurand of every valid assay, written as a table."""
     t = inputs(spark, data_dir)
-    return write_and_reload(eqa.summary(eqa_data(t), t.assay_map()), output_path(spark, "eqa_summary"))
+    return write_and_reload(eqa.summary(eqa_data(t), t.assay_map()), output_path(spark, data_dir, "eqa_summary"))
 
 
 def eqa_summary_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the bias summary as one CSV per valid assay, plus a per-assay status table."""
-    out_dir = out_dir or output_path(spark, "eqa_summary_tables")
+    out_dir = out_dir or output_path(spark, data_dir, "eqa_summary_tables")
     t = inputs(spark, data_dir)
-    data = write_and_reload(eqa_data(t), f"{out_dir}/_eqa_data")
+    data = build_eqa_table(t, f"{out_dir}/_eqa_data")
     report = eqa.summary(data, t.assay_map(), keep_sort_order=True)
     write_csv_per_assay(report, f"{out_dir}/files", ["sort_order"])
-    attempted = data.where(F.col("assay").isNotNull()).select("assay").distinct()
-    failures = assay_failures(t.assay_map()).join(attempted, "assay", "left_semi")
-    write_table(status_rows(report, failures, "exported"), f"{out_dir}/status")
+    write_table(status_rows(report, assay_failures(t.assay_map()), "exported"), f"{out_dir}/status")
     return report.drop("sort_order")
 
 
 def scheme_bias_series(spark: SparkSession, data_dir: str, scheme: str | None = None) -> DataFrame:
     """(target, bias) points per analyte within a scheme (all schemes when None)."""
     t = inputs(spark, data_dir)
-    retained = eqa.retained_results(t.eqa_results(spread_rows=False), t.eqa_exclusions())
+    retained = eqa.retained_results(t.eqa_results(), t.eqa_exclusions())
     return eqa.scheme_series(retained, scheme)
 
 
@@ -122,15 +120,12 @@ def assays_without_eqa(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eqa_specimen_drilldown(spark: SparkSession, data_dir: str, scheme: str | None = None,
                            analyte: str | None = None) -> DataFrame:
-    """Numeric results of one scheme and analyte in specimen order.
+    """Numeric results of a scheme, an analyte or both, in specimen order.
 
-    With no scheme and analyte given, every scheme and analyte is drilled
-    into, ordered by scheme, analyte and specimen.
+    What isn't given is not narrowed; rows are ordered by scheme, analyte and
+    specimen.
     """
-    t = inputs(spark, data_dir)
-    if scheme is not None and analyte is not None:
-        return eqa.specimen_drilldown(t.eqa_results(spread_rows=False), scheme, analyte)
-    rows = eqa.specimen_bias(t.eqa_results(spread_rows=False))
+    rows = eqa.specimen_bias(select_scope(inputs(spark, data_dir).eqa_results(), scheme=scheme, analyte=analyte))
     return (rows.orderBy("scheme", "analyte", "specimen", "source_file", "line_no")
                 .select("source_file", "line_no", "specimen", "result", "target", "std_uncertainty",
                         "bias_pct", "target_u_pct"))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmu.operators import qc
-from labmu.operators.mappings import valid_mappings
 from labmu.operators.status import assay_failures
 from labmu.plans.common import inputs, output_path, qc_data, status_rows
 from labmu.sources.writers import write_and_reload, write_csv_per_assay, write_table
@@ -20,7 +19,7 @@ LOT_REPORT_ORDER = ["sort_order", "instrument", "lot"]
 
 def qc_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The QC lot export with the statistics the analysis uses (NaN as NULL)."""
-    return qc.normalize_qc_report(inputs(spark, data_dir).qc_lots(spread_rows=False))
+    return qc.normalize_qc_report(inputs(spark, data_dir).qc_lots())
 
 
 def qc_lot_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def qc_specimen_routing(spark: SparkSession, data_dir: str,
 def qc_test_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots joined to the measurands their QC test feeds, with the reportable range."""
     t = inputs(spark, data_dir)
-    mapped = qc.map_qc_tests(qc.normalize_qc_report(t.qc_lots(spread_rows=False)), t.assay_map())
+    mapped = qc.map_qc_tests(qc.normalize_qc_report(t.qc_lots()), t.assay_map())
     return mapped.select("assay", "measurand", "qc_test", "instrument", "lot", "n", "mean", "uom",
                          "range_lower", "range_upper")
 
@@ -55,14 +54,14 @@ def qc_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qc_data_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the QC data table (routed, mapped, in range, de-duplicated) and write it."""
-    return write_and_reload(qc_data(inputs(spark, data_dir)), output_path(spark, "qc_data"))
+    return write_and_reload(qc_data(inputs(spark, data_dir)), output_path(spark, data_dir, "qc_data"))
 
 
 def qc_rejected_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of routed lots that do not reach the QC data, written as a table."""
     t = inputs(spark, data_dir)
     return write_and_reload(qc.rejected_lots(t.qc_lots(), t.assay_map()),
-                            output_path(spark, "qc_rejected_lots"))
+                            output_path(spark, data_dir, "qc_rejected_lots"))
 
 
 def qc_min_count_filter(spark: SparkSession, data_dir: str,
@@ -98,20 +97,23 @@ def qc_imprecision(spark: SparkSession, data_dir: str, min_count: int = qc.DEFAU
     """Imprecision per measurand of every valid assay, written as a table."""
     t = inputs(spark, data_dir)
     return write_and_reload(qc.imprecision(qc_data(t), t.assay_map(), min_count),
-                            output_path(spark, "qc_imprecision"))
+                            output_path(spark, data_dir, "qc_imprecision"))
 
 
 def qc_lot_summary_long(spark: SparkSession, data_dir: str,
                         min_count: int = qc.DEFAULT_MIN_COUNT) -> DataFrame:
-    """Per-lot statistics of every mapped measurand in long form."""
-    t = inputs(spark, data_dir)
-    return qc.lot_summary_long(qc_data(t), t.assay_map(), min_count)
+    """Per-lot statistics of every mapped measurand in long form, from the written QC data."""
+    data = write_and_reload(qc_data(t := inputs(spark, data_dir)), output_path(spark, data_dir, "qc_lot_summary_data"))
+    return qc.lot_summary_long(data, t.assay_map(), min_count)
 
 
 def qc_lot_report(spark: SparkSession, data_dir: str, min_count: int = qc.DEFAULT_MIN_COUNT) -> DataFrame:
-    """Lot statistics beside the pooled all-instrument, all-lot row per measurand."""
-    t = inputs(spark, data_dir)
-    return qc.lot_report(qc_data(t), t.assay_map(), min_count)
+    """Lot statistics beside the pooled all-instrument, all-lot row per measurand.
+
+    The QC data is written first, as the report reads it several times.
+    """
+    data = write_and_reload(qc_data(t := inputs(spark, data_dir)), output_path(spark, data_dir, "qc_lot_report_data"))
+    return qc.lot_report(data, t.assay_map(), min_count)
 
 
 def qc_summary_export(spark: SparkSession, data_dir: str, min_count: int = qc.DEFAULT_MIN_COUNT,
@@ -120,18 +122,19 @@ def qc_summary_export(spark: SparkSession, data_dir: str, min_count: int = qc.DE
 
     Returns the report rows.  ``<out_dir>/files`` holds the CSVs (one
     ``assay=<name>`` folder each) and ``<out_dir>/status`` says for each
-    assay with QC data whether it was exported or failed, and why.
+    mapped assay whether it was exported or failed, and why.
     """
-    out_dir = out_dir or output_path(spark, "qc_summary_tables")
+    out_dir = out_dir or output_path(spark, data_dir, "qc_summary_tables")
     t = inputs(spark, data_dir)
     data = write_and_reload(qc_data(t), f"{out_dir}/_qc_data")
-    report = qc.lot_report(data, t.assay_map(), min_count)
-    write_csv_per_assay(report, f"{out_dir}/files", LOT_REPORT_ORDER, split_large=True)
-    exported = report.select("assay").distinct()
-    failures = assay_failures(t.assay_map(), data, None, min_count)
-    attempted = data.select("assay").distinct()
-    status = status_rows(exported, failures.join(attempted, "assay", "left_semi"), "exported")
-    write_table(status, f"{out_dir}/status")
+    return export_lot_report(data, t.assay_map(), out_dir, min_count)
+
+
+def export_lot_report(data: DataFrame, mappings: DataFrame, out_dir: str, min_count: int) -> DataFrame:
+    """Write the lot report as a table, and from it the CSV files and the status."""
+    report = write_and_reload(qc.lot_report(data, mappings, min_count), f"{out_dir}/_report")
+    write_csv_per_assay(report, f"{out_dir}/files", LOT_REPORT_ORDER)
+    write_table(status_rows(report, assay_failures(mappings, data, None, min_count), "exported"), f"{out_dir}/status")
     return report
 
 
@@ -145,8 +148,3 @@ def qc_report_preview(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     """First ``k`` lot rows in QC test, then mean order (a top-k, not a full sort)."""
     rows = qc_report_load(spark, data_dir)
     return rows.orderBy(F.col("qc_test").asc(), F.col("mean").asc_nulls_last()).limit(k)
-
-
-def qc_valid_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mapping rows of assays whose mapping breaks no rule."""
-    return valid_mappings(inputs(spark, data_dir).assay_map())

@@ -66,6 +66,7 @@ TABLES = {
     "qc_lots": QC_LOTS,
     "eqa_results": EQA_RESULTS,
     "analyte_info": ANALYTE_INFO,
+    "specimen_scrape": ANALYTE_INFO,
     "perf_targets": PERF_TARGETS,
     "mu_doc_requests": DOC_REQUESTS,
     "mu_templates": TEMPLATES,
@@ -79,6 +80,7 @@ REQUIRED = {
     "qc_lots": ["qc_test", "instrument", "lot", "n", "mean", "uom"],
     "eqa_results": ["scheme", "analyte", "specimen", "result", "target"],
     "analyte_info": ["analyte", "distribution", "name", "value"],
+    "specimen_scrape": ["seq", "analyte", "distribution", "name", "value"],
     "perf_targets": ["assay", "measurand"],
     "mu_doc_requests": ["mu_doc_no", "mu_doc_name"],
     "mu_templates": ["template_id", "body"],

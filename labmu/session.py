@@ -8,6 +8,7 @@ Only a local-mode session without either setting gets a fresh scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import zipfile
@@ -99,6 +100,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def source_key(source: str) -> str:
+    """Short folder name for a source path, so outputs of different sources stay apart."""
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 _shipped: set[str] = set()
 
 

@@ -8,6 +8,8 @@ an error; a missing optional column reads as NULL.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,18 @@ class MissingColumnError(ValueError):
     """An input lacks a column the jobs cannot do without."""
 
 
+def check_headings(present: Iterable[str], required: Iterable[str], source: str) -> None:
+    """Stop, naming the source, if it lacks a column the jobs cannot do without."""
+    missing = [c for c in required if c not in set(present)]
+    if missing:
+        raise MissingColumnError(f"{source} lacks required column(s): {', '.join(missing)}")
+
+
 def conform(df: DataFrame, schema: T.StructType, required: list[str] | tuple[str, ...] = (),
             source: str = "input") -> DataFrame:
     """Select ``schema``'s columns by name with its types; absent optional ones are NULL."""
     present = set(df.columns)
-    missing = [c for c in required if c not in present]
-    if missing:
-        raise MissingColumnError(f"{source} lacks required column(s): {', '.join(missing)}")
+    check_headings(present, required, source)
     cols = []
     for field in schema.fields:
         if field.name in present:
@@ -36,27 +43,6 @@ def conform(df: DataFrame, schema: T.StructType, required: list[str] | tuple[str
     return df.select(*cols)
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan over the cores when it yields fewer splits than that.
-
-    A small Parquet file with one or two row groups is read by one or two
-    tasks, which then do all the row-level work (parsing, arithmetic,
-    broadcast joins, encoding of written tables) alone.  Such an input is
-    hash-partitioned on its row key, which is deterministic on a retry.
-    Inputs with enough splits, as large tables always have, are left alone
-    and pay no shuffle.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the plan as it is.
-        return df
-    if splits < parallelism:
-        return df.repartition(parallelism, *keys)
-    return df
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -69,6 +55,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
     """
     try:
         df = spark.read.parquet(table_path(data_dir, name))
+        # The schema comes from one file; where that lacks a column, others may have it.
+        if set(schemas.TABLES[name].names) - set(df.columns):
+            df = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
     except AnalysisException as error:
         if optional and "PATH_NOT_FOUND" in str(error):
             return spark.createDataFrame([], schemas.TABLES[name])
@@ -89,19 +78,18 @@ class LabTables:
     def assay_map(self) -> DataFrame:
         return self._read("assay_map")
 
-    def qc_lots(self, spread_rows: bool = True) -> DataFrame:
-        """QC lot export; ``spread_rows=False`` for jobs that only filter and project."""
-        df = self._read("qc_lots")
-        return spread(df, ["qc_test", "instrument", "lot"]) if spread_rows else df
+    def qc_lots(self) -> DataFrame:
+        return self._read("qc_lots")
 
-    def eqa_results(self, spread_rows: bool = True) -> DataFrame:
-        """EQA result rows; ``spread_rows=False`` for jobs that only filter and project."""
-        df = self._read("eqa_results")
-        return spread(df, ["source_file", "line_no"]) if spread_rows else df
+    def eqa_results(self) -> DataFrame:
+        return self._read("eqa_results")
 
     def analyte_info(self) -> DataFrame:
         return self._read("analyte_info")
 
+    def specimen_scrape(self) -> DataFrame:
+        return self._read("specimen_scrape")
+
     def perf_targets(self) -> DataFrame:
         return self._read("perf_targets")
 

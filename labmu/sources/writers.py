@@ -12,9 +12,7 @@ folder name and reads back unchanged.  Missing values are written blank.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,33 +31,12 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_and_reload_all(tables: dict[str, tuple[DataFrame, str]], threads: int = 4) -> dict[str, DataFrame]:
-    """Write several independent tables at once and return each one read back.
+def write_csv_per_assay(df: DataFrame, path: str, order_by: list[str]) -> None:
+    """One file per assay holding its rows in ``order_by`` order, header, blanks for NULL.
 
-    Each write is its own Spark job submitted from a separate thread, so the
-    jobs share the executors instead of waiting for one another.
+    Each assay's finished rows go to one task, which writes them as one file.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
-        futures = {name: pool.submit(write_and_reload, df, path) for name, (df, path) in tables.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
-def write_csv_per_assay(df: DataFrame, path: str, order_by: list[str], split_large: bool = False) -> None:
-    """One folder per assay holding its rows in ``order_by`` order, header, blanks for NULL.
-
-    By default each assay's rows are hash-partitioned to one task and written
-    as a single file: right for per-measurand summaries, whose size is bounded
-    by the mapping.  With ``split_large`` the rows are range-partitioned on
-    (assay, order): a small assay still lands in one file, while an assay too
-    large for one task is split into several part files whose names follow
-    the row order, so no single writer holds a hot assay.
-    """
-    if split_large:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        arranged = df.repartitionByRange(parts, "assay", *[F.asc_nulls_last(c) for c in order_by])
-    else:
-        arranged = df.repartition("assay")
-    (arranged
+    (df.repartition("assay")
        .sortWithinPartitions("assay", *[F.asc_nulls_last(c) for c in order_by])
        .write.mode("overwrite")
        .partitionBy("assay")
@@ -89,11 +66,3 @@ def write_documents(numbered: DataFrame, path: str) -> None:
                   F.concat(F.col("file_name"), F.lit(" ("), F.col("copy_no").cast("string"), F.lit(")")))
     (numbered.select(F.coalesce(name, F.col("file_name")).alias("document"), "body")
              .write.mode("overwrite").partitionBy("document").text(path))
-
-
-def read_csv_per_assay(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read back a per-assay CSV report; ``assay`` comes from the folder names."""
-    reader = spark.read.option("header", True)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.csv(path)

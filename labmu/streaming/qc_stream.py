@@ -1,9 +1,9 @@
 """Continuous QC ingest: arriving lot rows become mapped, range-checked QC data.
 
 The stream applies the same routing, mapping join (the mapping is static and
-broadcast) and range filter as the batch job, then drops rows already seen
-with a streaming de-duplication over all columns, so a row arriving twice or
-late is written once.  The file sink and the checkpoint make the output
+broadcast) and range filter as the batch job.  Rows already seen are dropped
+before the join by a streaming de-duplication over the six lot columns, so a row
+arriving twice or late is written once and the state stays narrow.  The file sink and the checkpoint make the output
 exactly-once: a stopped query restarts from its last committed batch without
 losing or repeating rows.
 """
@@ -20,9 +20,9 @@ from labmu.streaming.common import state_dir, stream_table
 
 def qc_data_stream(lots: DataFrame, mappings: DataFrame) -> DataFrame:
     """Streaming QC data rows from a stream of lot rows and a static mapping."""
-    routed = qc.route_specimens(qc.normalize_qc_report(lots)).drop("route")
-    mapped = qc.filter_reportable(qc.map_qc_tests(routed, mappings))
-    return qc.with_lot_cv(mapped).dropDuplicates().select(*qc.QC_DATA_COLUMNS)
+    routed = qc.route_specimens(qc.normalize_qc_report(lots)).drop("route").dropDuplicates()
+    mapped = qc.filter_reportable(qc.map_qc_tests(routed, qc.dedupe(qc.normalize_mappings(mappings))))
+    return qc.with_lot_cv(mapped).select(*qc.QC_DATA_COLUMNS)
 
 
 def run_qc_ingest(spark: SparkSession, data_dir: str, out_dir: str,
