@@ -44,8 +44,8 @@ def test_wide_pivot_agrees_with_long_form(spark):
         for stat in qc.LOT_STATISTICS:
             assert rows[r["measurand"]][f"{label}_{stat}"] == r[stat]
     assert rows["C"]["M1 | L1_n"] is None
-    with pytest.raises(ValueError):
-        qc.pivot_lots(long, lots * 1000, max_columns=100)
+    with pytest.raises(Exception, match="two rows for lot"):
+        qc.pivot_lots(long.union(long), lots).collect()
 
 
 def test_union_of_batches_aligns_by_name(spark):

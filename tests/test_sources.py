@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from labmu.operators import eqa, qc
@@ -45,13 +46,13 @@ def test_eqa_folder_aligns_columns_by_name(spark, scratch_dir):
 
 def test_mapping_csv(spark, scratch_dir):
     path = os.path.join(scratch_dir, "mappings.csv")
-    write(path, "Assay,Measurand,Order,IsRatio,ratio_numerator,ratio_denominator,qc_test,"
+    write(path, "Assay,Measurand,Order,IsRatio,ratio_numerator,ratio_denominator,Randox,"
                 "Scheme name,EQA analyte name,reportable_range_lower,reportable_range_upper\n"
                 "P,A,1,False,,,tA,S,a,1,200\nP,A/B,3,True,A,B,,,,0,9999999\nP,C,4,,,,tC,,,5,9999999\n")
     rows = {r["measurand"]: r for r in files.read_mappings_csv(spark, path).collect()}
     assert rows["A"]["is_ratio"] is False and rows["A/B"]["is_ratio"] is True
     assert rows["C"]["is_ratio"] is None
-    assert rows["A"]["sort_order"] == 1 and rows["A"]["range_upper"] == 200.0
+    assert rows["A"]["qc_test"] == "tA" and rows["A"]["sort_order"] == 1 and rows["A"]["range_upper"] == 200.0
 
 
 def test_latin1_requests_read_intact(spark, scratch_dir):
@@ -142,27 +143,56 @@ def test_per_assay_csv_survives_slash_in_names(spark, scratch_dir):
     assert lines == ["measurand,sort_order,cv_pct", "A,1,1.5", "B,2,"]
 
 
-def test_large_assay_split_into_ordered_parts(spark, scratch_dir):
-    hot = [("Hot", f"m{i:04d}", i, float(i)) for i in range(2000)]
-    small = [("Small", "x", 1, 1.0), ("Small", "y", 2, None)]
-    df = spark.createDataFrame(hot + small, "assay string, measurand string, sort_order int, cv_pct double")
-    out = os.path.join(scratch_dir, "split")
-    write_csv_per_assay(df.repartition(7), out, ["sort_order"], split_large=True)
-    hot_dir = os.path.join(out, "assay=Hot")
-    parts = sorted(f for f in os.listdir(hot_dir) if f.endswith(".csv"))
-    assert len(parts) > 1
-    orders = []
-    for name in parts:
-        lines = open(os.path.join(hot_dir, name), encoding="utf-8").read().splitlines()[1:]
-        orders += [int(line.split(",")[1]) for line in lines]
-    assert orders == list(range(2000))
-    small_parts = [f for f in os.listdir(os.path.join(out, "assay=Small")) if f.endswith(".csv")]
-    assert len(small_parts) == 1
+def test_one_file_per_assay_whatever_the_partitions(spark, scratch_dir):
+    rows = [(f"Assay {i % 5}", f"m{i:04d}", i, float(i)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "assay string, measurand string, sort_order int, cv_pct double")
+    out = os.path.join(scratch_dir, "files")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        write_csv_per_assay(df.repartition(16), out, ["sort_order"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for i in range(5):
+        folder = os.path.join(out, f"assay=Assay {i}")
+        parts = [f for f in os.listdir(folder) if f.endswith(".csv")]
+        assert len(parts) == 1
+        with open(os.path.join(folder, parts[0]), encoding="utf-8") as lines:
+            assert [int(line.split(",")[1]) for line in list(lines)[1:]] == list(range(i, 2000, 5))
+
+
+def test_raw_file_without_a_needed_heading_is_named(spark, scratch_dir):
+    write(f"{scratch_dir}/eqa/bad.csv", "Scheme name,Analyte,Specimen,Targ\nS,a,1,2\n")
+    with pytest.raises(Exception, match=r"bad\.csv lacks required column\(s\): result"):
+        files.read_eqa_folder(spark, f"{scratch_dir}/eqa").collect()
+    xlsx(f"{scratch_dir}/bad.xlsx", [["Assay", "Instrument", "Lot Name", "Count", "UOM"], ["t", "M", "L", 3, 1.0]])
+    with pytest.raises(Exception, match=r"bad\.xlsx lacks required column\(s\): mean"):
+        workbooks.read_qc_workbooks(spark, f"{scratch_dir}/bad.xlsx").collect()
+
+
+def test_workbook_columns_far_to_the_right(spark, scratch_dir):
+    rows = workbooks.first_sheet_rows
+    heading = ["x"] * 20 + ["Assay", "Instrument", "Lot Name", "Count", "Mean", "UOM"]
+    xlsx(f"{scratch_dir}/wide.xlsx", [heading, ["x"] * 20 + ["t ", "M", "L", 3, 1.5, 0.1]])
+    with open(f"{scratch_dir}/wide.xlsx", "rb") as book:
+        assert len(rows(book.read())[0]) == 26
+    got = workbooks.read_qc_workbooks(spark, f"{scratch_dir}/wide.xlsx").first()
+    assert (got["qc_test"], got["n"], got["mean"], got["intra"]) == ("t ", 3, 1.5, None)
+
+
+def test_column_missing_from_the_first_part_file(spark, scratch_dir):
+    from labmu.sources.tables import read_table
 
+    path = f"{scratch_dir}/eqa_results.parquet"
+    columns = "scheme string, analyte string, specimen string, result string, target string"
+    spark.createDataFrame([("S", "a", "1", "2", "3")], columns).coalesce(1).write.parquet(path)
+    spark.createDataFrame([("S", "b", "1", "2", "3", 0.5)], columns + ", std_uncertainty double") \
+        .coalesce(1).write.mode("append").parquet(path)
+    got = {r["analyte"]: r["std_uncertainty"] for r in read_table(spark, scratch_dir, "eqa_results").collect()}
+    assert got == {"a": None, "b": 0.5}
 
-def test_missing_required_column_fails(spark, scratch_dir):
-    import pytest
 
+def test_missing_required_column_fails(spark, scratch_dir):
     from labmu.sources.tables import MissingColumnError, read_table
 
     folder = os.path.join(scratch_dir, "data")
@@ -178,7 +208,6 @@ def test_missing_required_column_fails(spark, scratch_dir):
 
 
 def test_absent_exclusion_list_reads_as_empty(spark, scratch_dir):
-    import pytest
     from pyspark.errors import AnalysisException
 
     from labmu.sources.tables import read_table

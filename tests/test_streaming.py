@@ -80,3 +80,14 @@ def test_eqa_csv_landing_folder(spark, scratch_dir):
     expected = eqa.specimen_bias(read_eqa_folder(spark, landing)).toPandas()
     assert_same_rows(second, expected)
     assert {(r["analyte"], r["bias_pct"]) for r in second.collect()} == {("a", 7.0), ("b", -12.0)}
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    golden.mappings(spark).write.parquet(f"{src}/assay_map.parquet")
+    golden.qc_lots(spark).repartition(3).write.parquet(f"{src}/qc_lots.parquet")
+    golden.eqa_results(spark).repartition(3).write.parquet(f"{src}/eqa_results.parquet")
+    assert_same_rows(run_qc_ingest(spark, src, f"{scratch_dir}/qc"),
+                     qc.build_qc_data(golden.qc_lots(spark), golden.mappings(spark)).toPandas())
+    assert_same_rows(run_eqa_ingest(spark, src, f"{scratch_dir}/eqa"),
+                     eqa.specimen_bias(golden.eqa_results(spark)).toPandas())
