@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -39,6 +40,7 @@ BLOCK_BYTES = 4 << 20
 _BEFORE = LENGTH - PIECE                # bytes before an anchor that its strings reach
 _WIDTH = _BEFORE + LENGTH
 _PLACE = np.uint64(0xFFFFFFFF)
+_RANKED_ROWS = 1 << 14                  # surroundings ranked at once
 _NO_ID = np.int64(np.iinfo(np.int64).max)
 
 
@@ -90,7 +92,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
 
 
 def _check(data: np.ndarray) -> int:
-    return int(v.span_hashes(data, np.array([0]), np.array([len(data)]))[0] >> np.uint64(1))
+    return xxhash.xxh64_intdigest(data) >> 1
 
 
 def _table(rows: list[tuple], names: tuple[str, str]) -> pa.Table:
@@ -103,9 +105,9 @@ def _send_anchors(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in _blocks(batches):
             data, offsets = v.buffers(batch.column("text"))
-            hashes = anchors(data, offsets)[1]
+            hashes, check = anchors(data, offsets)[1], _check(data)
             # 40 bits tell anchors of a shard apart well enough: a mistake costs a comparison.
-            rows = [(shard, block, _check(data), pack(hashes[at] >> np.uint64(24))) for shard, at in _dealt(hashes, shards)]
+            rows = [(shard, block, check, pack(hashes[at] >> np.uint64(24))) for shard, at in _dealt(hashes, shards)]
             yield from _table(rows, ("shard", "block")).to_batches()
     return run
 
@@ -188,19 +190,25 @@ def earlier(around: np.ndarray, before: np.ndarray, after: np.ndarray, keys: np.
     anchor = np.ascontiguousarray(around[example, _BEFORE:_BEFORE + PIECE]).view(f"S{PIECE}").ravel()
     _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
     varied = np.flatnonzero(size[group] > 1)
-    if len(varied):
+    varied = varied[np.argsort(group[varied], kind="stable")]
+    groups, start = group[varied], 0
+    while start < len(groups):
+        # Equal strings have one anchor, so whole groups can be ranked by themselves.
+        stop = int(np.searchsorted(groups, groups[min(start + _RANKED_ROWS, len(groups)) - 1], "right"))
+        part, start = varied[start:stop], stop
+        some = example[part]
         # A code of its own ends each row, so no string goes over it.
-        some = example[varied]
-        codes = np.where(inside[some], around[some].astype(np.uint16) + 1, 0)
-        text = np.concatenate([codes, np.full((len(varied), 1), 300)], axis=1)
-        rank = _ranks(text.ravel()).reshape(len(varied), -1)[:, :_BEFORE + 1]
+        text = np.full((len(part), _WIDTH + 1), 300, np.uint16)
+        text[:, :_WIDTH] = np.where(inside[some], around[some].astype(np.uint16) + 1, 0)
+        rank = _ranks(text.ravel()).reshape(len(part), -1)[:, :_BEFORE + 1]
         smallest = np.full(rank.max() + 1, _NO_ID)
-        np.minimum.at(smallest, rank, first[varied])
-        first[varied] = smallest[rank]
-    string = np.arange(_BEFORE + 1)
-    whole = (string >= _BEFORE - before[:, None].astype(int)) & (string + LENGTH <= _BEFORE + after[:, None].astype(int))
-    found = (first[kind] < keys[:, None]) & whole
-    return (found.astype(np.uint64) << string.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
+        np.minimum.at(smallest, rank, first[part])
+        first[part] = smallest[rank]
+    bits = np.zeros(len(keys), np.uint64)
+    for k in range(_BEFORE + 1):
+        whole = (k + before >= _BEFORE) & (k + PIECE <= after)
+        bits |= ((first[kind, k] < keys) & whole).astype(np.uint64) << np.uint64(k)
+    return bits
 
 
 def _answer(table: pa.Table) -> pa.Table:
