@@ -14,7 +14,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     for array in arrays:
         parts += [struct.pack("<BQ", array.itemsize, len(array)),
                   array.view(np.uint8).reshape(len(array), array.itemsize).T.tobytes()]
-    return zstandard.compress(b"".join(parts), 3)
+    return zstandard.compress(b"".join(parts), 1)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from labmu.llm import vectors as v
 from labmu.llm.packing import gather, pack, unpack
@@ -32,8 +34,9 @@ from labmu.session import ensure_checkpoint_dir
 TOTAL_BITS = 20           # frequencies add up to two to this power
 LOW = np.uint64(1 << 31)  # states stay between this and 2**63
 CODERS = 1024
+BLOCK_BYTES = 4 << 20     # text encoded at once
 BLOCK_IDS = 1 << 18
-_KNOWN_WORDS = 1 << 20    # words whose ids a task remembers
+_KNOWN_WORDS = 1 << 21    # words whose ids a process remembers
 
 
 class WordEncoder:
@@ -42,6 +45,10 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        # Words come normalized and apart, so only their bytes are left to map.
+        self.tokenizer.normalizer = None
+        self.tokenizer.pre_tokenizer = Sequence(
+            [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.hashes, self.starts, self.sizes = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))
         self.ids = np.zeros(0, np.uint32)
 
@@ -49,7 +56,8 @@ class WordEncoder:
         if len(self.hashes) > _KNOWN_WORDS:
             self.hashes, self.starts, self.sizes = self.hashes[:0], self.starts[:0], self.sizes[:0]
             self.ids = self.ids[:0]
-        new = np.flatnonzero(~np.isin(hashes, self.hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
+        new = np.flatnonzero(self.hashes[at] != hashes) if len(self.hashes) else np.arange(len(hashes))
         if not len(new):
             return
         raw = data.tobytes()
@@ -59,11 +67,10 @@ class WordEncoder:
         sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
         first = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
-        hashes = np.concatenate([self.hashes, hashes[new]])
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.starts = np.concatenate([self.starts, first])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        at = np.searchsorted(self.hashes, hashes[new])
+        self.hashes = np.insert(self.hashes, at, hashes[new])
+        self.starts = np.insert(self.starts, at, first)
+        self.sizes = np.insert(self.sizes, at, sizes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts and how many each text has."""
@@ -79,13 +86,19 @@ class WordEncoder:
         return self.ids[gather(self.starts[at], sizes)], np.diff(totals[first])
 
 
+@lru_cache(1)
+def _encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of this process, which remembers words from one task to the next."""
+    return WordEncoder(vocabulary)
+
+
 def encode(docs: DataFrame, vocabulary: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``packed``: the ids of each text and the end id, as compact bytes."""
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(sent.value)
-        for batch in v.sliced(batches, "text"):
+        encoder = _encoder(sent.value)
+        for batch in v.sliced(batches, "text", BLOCK_BYTES):
             ids, counts = encoder.encode(batch.column("text"))
             rows = [pack(np.append(x, np.uint32(end_id))) for x in np.split(ids, np.cumsum(counts)[:-1])]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(rows, pa.binary())], ["key", "packed"])

@@ -14,11 +14,12 @@ _TAILS = (b"s", b"t", b"m", b"d", b"re", b"ve", b"ll")
 @cache
 def _classes() -> np.ndarray:
     """Class of every code point: white space, letter, number or other."""
+    # Code points from the fourth plane on are no letters or numbers.
+    kinds = "".join(unicodedata.category(chr(code))[0] for code in range(0x40000)).encode()
     table = np.full(0x110000, _OTHER, np.uint8)
-    for code in range(0x110000):
-        kind = unicodedata.category(chr(code))[0]
-        if kind in "LN":
-            table[code] = _LETTER if kind == "L" else _NUMBER
+    first = np.frombuffer(kinds, np.uint8)
+    table[np.flatnonzero(first == ord("L"))] = _LETTER
+    table[np.flatnonzero(first == ord("N"))] = _NUMBER
     table[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = _WHITE
     return table
 
