@@ -22,8 +22,8 @@ stay separate.  Decoding gives back the bytes, of which the text was made.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,11 +52,18 @@ class _Block:
 
     def __init__(self, column: pa.Array):
         self.data, offsets = v.buffers(column)
-        self.starts, self.first = split(self.data, offsets)
+        starts, counts, hashes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
+        # A few rows at a time: work on single characters takes many times their bytes.
+        for row, stop in v.row_ranges(offsets):
+            data = self.data[offsets[row]:offsets[stop]]
+            start, first = split(data, offsets[row:stop + 1] - offsets[row])
+            starts.append(start + offsets[row])
+            counts.append(np.diff(first))
+            hashes.append(v.span_hashes(data, start, np.append(start[1:], len(data))[:len(start)]))
+        self.starts, self.first = np.concatenate(starts), np.cumsum(np.concatenate(counts))
         self.ends = np.append(self.starts[1:], len(self.data))[:len(self.starts)]
-        hashes = v.span_hashes(self.data, self.starts, self.ends)
         self.hashes, self.example, self.inverse, counts = np.unique(
-            hashes, return_index=True, return_inverse=True, return_counts=True)
+            np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
         self.order = np.argsort(-counts, kind="stable")
 
     def numbers(self) -> np.ndarray:
@@ -99,7 +106,7 @@ def _encode_words(ranks):
         # The words are cut already: the pattern takes each as a whole.
         encode = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks.value,
                                    special_tokens={}).encode_ordinary
-        known: dict[bytes, list[int]] = {}
+        known: dict[bytes, bytes] = {}   # a word's ids as bytes take a fraction of a list
         for batch in batches:
             for row in range(batch.num_rows):
                 step, sizes, letters = unpack(batch.column("packed")[row].as_py())
@@ -109,10 +116,10 @@ def _encode_words(ranks):
                     word = data[start:end]
                     found = known.get(word)
                     if found is None:
-                        found = known[word] = encode(word.decode())
+                        found = known[word] = array("I", encode(word.decode())).tobytes()
                     ids.append(found)
-                packed = pack(step, np.fromiter(map(len, ids), np.uint32, len(ids)),
-                               np.fromiter(chain.from_iterable(ids), np.uint32))
+                packed = pack(step, np.fromiter(map(len, ids), np.uint32, len(ids)) // np.uint32(4),
+                              np.frombuffer(b"".join(ids), np.uint32))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("block").slice(row, 1), batch.column("check").slice(row, 1),
                      pa.array([packed], pa.binary())], ["block", "check", "packed"])
