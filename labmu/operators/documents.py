@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labmu.functions import measurand_sentence
+from labmu.functions.text import MULTIPLE_MARKER
 from labmu.operators.sequence import rank_within_groups
 from labmu.schemas import DOC_FIELDS
 
@@ -33,6 +34,24 @@ def document_fields(requests: DataFrame) -> DataFrame:
     )
 
 
+TABLE_COLUMNS = ["mu_doc_no", "assay", "measurand", "sort_order", "n", "cv_pct", "expanded_cv_pct",
+                 "n_specimens", "bias_pct", "expanded_u_pct"]
+
+
+def document_tables(requests: DataFrame, imprecision: DataFrame, bias_summary: DataFrame) -> DataFrame:
+    """Imprecision and bias of every measurand that each document covers.
+
+    A request covers the measurand it names, or all of its assay when it says
+    'multiple'.  Repeated requests change nothing.  Both summaries have a row per
+    measurand of valid assays, ``imprecision`` with its ``sort_order``.
+    """
+    keys = ["assay", "measurand"]
+    values = imprecision.join(bias_summary.select(*keys, "n_specimens", "bias_pct", "expanded_u_pct"), keys, "left")
+    asked = requests.select("mu_doc_no", F.col("assay_name").alias("assay"), F.col("measurand").alias("_asked"))
+    covered = (F.col("_asked") == MULTIPLE_MARKER) | (F.col("_asked") == F.col("measurand"))
+    return asked.distinct().join(values, "assay").where(covered).select(*TABLE_COLUMNS).distinct()
+
+
 def _placeholder_values() -> dict[str, F.Column]:
     values = {name: F.col(name) for name in DOC_FIELDS if name != "measurand"}
     values["measurand"] = F.col("measurand_text")

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from labmu.operators import documents
-from labmu.plans.common import inputs, output_path
+from labmu.operators import documents, eqa, qc
+from labmu.plans.common import eqa_data, inputs, output_path, qc_data
 from labmu.sources.writers import write_and_reload, write_documents
 
 
@@ -20,6 +19,15 @@ def document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_fields(doc_requests_load(spark, data_dir))
 
 
+def mu_document_tables(spark: SparkSession, data_dir: str, min_count: int = qc.DEFAULT_MIN_COUNT) -> DataFrame:
+    """Imprecision and bias of the measurands that each document covers, written as a table."""
+    t = inputs(spark, data_dir)
+    mappings = t.assay_map()
+    imprecision = qc.imprecision(qc_data(t), mappings, min_count, keep_sort_order=True)
+    rows = documents.document_tables(t.doc_requests(), imprecision, eqa.summary(eqa_data(t), mappings))
+    return write_and_reload(rows, output_path(spark, data_dir, "document_tables"))
+
+
 def render_documents(spark: SparkSession, data_dir: str,
                      template_id: str = documents.DEFAULT_TEMPLATE,
                      out_dir: str | None = None) -> DataFrame:

@@ -419,6 +419,13 @@ FROM retained GROUP BY scheme, analyte"""
 
 DOC_REQUESTS_LOAD_SQL = "SELECT * FROM mu_doc_requests"
 
+MU_DOCUMENT_TABLES_SQL = _with(*ALL_SUMMARIES) + """
+SELECT DISTINCT d.mu_doc_no, v.assay, v.measurand, v.sort_order, i.n, i.cv_pct, i.expanded_cv_pct,
+       e.n_specimens, e.bias_pct, e.expanded_u_pct
+FROM mu_doc_requests d
+JOIN valid v ON v.assay = d.assay_name AND (d.measurand = 'multiple' OR d.measurand = v.measurand)
+JOIN imprecision i ON i.assay = v.assay AND i.measurand = v.measurand
+JOIN eqa_summary e ON e.assay = v.assay AND e.measurand = v.measurand"""
 
 EQA_DUPLICATE_FILES_SQL = """
 WITH f AS (
@@ -490,5 +497,6 @@ REFERENCE_SQL = {
     "performance_export_per_assay": PERFORMANCE_EXPORT_COMBINED_SQL,
     "mu_full_run": PERFORMANCE_EXPORT_COMBINED_SQL,
     "doc_requests_load": DOC_REQUESTS_LOAD_SQL,
+    "mu_document_tables": MU_DOCUMENT_TABLES_SQL,
     "eqa_duplicate_files": EQA_DUPLICATE_FILES_SQL,
 }

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from labmu.operators import eqa, qc
+from labmu import schemas
+from labmu.operators import documents, eqa, qc
 from labmu.operators.mappings import assay_mapping_failures
 from labmu.operators.performance import grade_performance, join_targets, load_targets
 from tests import golden
@@ -84,6 +85,23 @@ def test_performance_grades(spark, qc_data, eqa_data):
         assert tuple(got[key][c] for c in cols) == values, key
 
 
+def test_document_tables(spark, qc_data, eqa_data):
+    # Requests made up for the test; the last three cover nothing.
+    asked = [("1", "P", "multiple"), ("1", "P", "A"), ("1", "P", "multiple"), ("2", "U", "A"),
+             ("3", "P", "a"), ("4", "F", None), ("5", "p", "multiple")]
+    requests = spark.createDataFrame(
+        [(no, "name", assay, None, None, measurand, None, None) for no, assay, measurand in asked], schemas.DOC_REQUESTS)
+    m = golden.mappings(spark)
+    got = documents.document_tables(requests, qc.imprecision(qc_data, m, 10, keep_sort_order=True), eqa.summary(eqa_data, m))
+    assert sorted(map(tuple, got.collect()), key=lambda r: (r[0], r[3])) == [
+        ("1", "P", "A", 1, 30, 6.0, 12.0, 3, 10.0, 10.0),
+        ("1", "P", "B", 2, 15, 8.0, 16.0, 3, 0.0, 24.0),
+        ("1", "P", "A/B", 3, None, 10.0, 20.0, 0, 10.0, 26.0),
+        ("1", "P", "C", 4, None, None, None, 0, None, None),
+        ("2", "U", "A", 1, 12, 10.0, 20.0, 3, 10.0, 10.0),
+    ]
+
+
 def test_unmapped_and_review_rows(spark):
     specimens = eqa.specimen_bias(golden.eqa_results(spark))
     review = eqa.review_outliers(eqa.drop_outliers(specimens)).collect()
