@@ -34,7 +34,9 @@ def roots(links: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(links.sparkSession)
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high <> low")
+    # Written first: each step below reads the links several times.
+    links = (links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high <> low")
+             .distinct().checkpoint())
     before = None
     while True:
         links = _towards_root(_towards_least(links)).checkpoint()
