@@ -1,4 +1,4 @@
-"""Remove passages that an earlier document already has, by suffix ranks in shards.
+"""Remove passages that an earlier document already has, with run-length indexes in shards.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also starts in a document
 with a smaller id.  Two equal strings also agree on the piece of ``PIECE`` bytes in them
@@ -7,11 +7,12 @@ anchor's hash names, and texts need not be compared with all others:
 
 1. Blocks of documents send the hashes of their anchors; shards answer which occur
    more than once.
-2. For those alone, blocks send the bytes around the anchor, which hold every
-   string with this anchor.
-3. A shard keeps equal surroundings once, with the smallest id among them, and
-   ranks the suffixes of what differs by prefix doubling.  Suffixes of equal rank at
-   depth ``LENGTH`` start with the same string; the smallest id among them decides.
+2. For those alone, blocks send the bytes around the anchor, as far as the strings
+   with this anchor reach.
+3. A shard keeps equal surroundings once, with the smallest id among them.  What
+   differs is halved by id, again and again: the earlier half goes into a
+   run-length index (``run_index``), and the later half streams through it for its
+   longest matches.  Surroundings whose strings are all found drop out.
 4. Blocks mark the bytes under the strings found.
 
 All strings are judged on the input, not on what is left.  Null text counts as empty.
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 from labmu.llm import vectors as v
 from labmu.llm.packing import pack, unpack
+from labmu.llm.run_index import RunIndex
 
 LENGTH = 50
 PIECE = 24               # long enough to be rare by chance; three times eight bytes
@@ -40,25 +42,29 @@ BLOCK_BYTES = 4 << 20
 _BEFORE = LENGTH - PIECE                # bytes before an anchor that its strings reach
 _WIDTH = _BEFORE + LENGTH
 _PLACE = np.uint64(0xFFFFFFFF)
-_RANKED_ROWS = 1 << 14                  # surroundings ranked at once
+_INDEXED_ROWS = 1 << 14                 # surroundings compared at once
+_MARKS = 3                              # codes that stand for an anchor in the index
 _NO_ID = np.int64(np.iinfo(np.int64).max)
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the anchors of all strings within a row, and their hashes."""
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the anchors of all strings within a row, and their hashes.
+
+    Also how many bytes before and from its place the strings of each anchor reach.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, np.uint8))]
     for row, stop in v.row_ranges(offsets):
         start, end = offsets[row], offsets[stop]
-        place, found = _anchors(data[start:end], offsets[row:stop + 1] - start)
-        places.append(place + start)
-        hashes.append(found)
-    return np.concatenate(places), np.concatenate(hashes)
+        place, *rest = _anchors(data[start:end], offsets[row:stop + 1] - start)
+        found.append((place + start, *rest))
+    places, hashes, before, after = (np.concatenate(x) for x in zip(*found, strict=True))
+    return places, hashes, before, after
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     starts = offsets[:-1][np.diff(offsets) >= LENGTH]
     if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint8), np.zeros(0, np.uint8)
     eight = data.astype(np.uint64)
     for size in (1, 2, 4):
         eight = eight[:-size] | eight[size:] << np.uint64(8 * size)
@@ -71,9 +77,13 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     inside = np.zeros(len(data) + 1, np.int8)
     inside[starts] += 1
     inside[offsets[1:][np.diff(offsets) >= LENGTH] - LENGTH + 1] -= 1
-    places = (least[np.cumsum(inside[:len(least)], dtype=np.int8) > 0] & _PLACE).astype(np.int64)
-    places = places[np.diff(places, prepend=-1) != 0]
-    return places, hashes[places]
+    strings = np.flatnonzero(np.cumsum(inside[:len(least)], dtype=np.int8))
+    places = (least[strings] & _PLACE).astype(np.int64)
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    last = np.append(first[1:], len(places)) - 1
+    places = places[first]
+    return (places, hashes[places], (places - strings[first]).astype(np.uint8),
+            (strings[last] + LENGTH - places).astype(np.uint8))
 
 
 def _dealt(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -143,40 +153,63 @@ def _send_surroundings(shards: int):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         home, data, offsets, rows = _home(table, answers)
         shared, out = {r["shard"]: r["packed"] for r in rows}, []
-        places, hashes = anchors(data, offsets) if shared else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
+        places, hashes, reach_before, reach_after = anchors(data, offsets if shared else offsets[:1])
         keys = np.array([_NO_ID if k is None else k for k in home["keys"]], np.int64)
         for shard, at in _dealt(hashes, shards):
             if shard not in shared:
                 continue
             flags = np.unpackbits(np.frombuffer(shared[shard], np.uint8), count=len(at)).astype(bool)
-            place = places[at[flags]]
+            place, before, after = (x[at[flags]] for x in (places, reach_before, reach_after))
             row = np.searchsorted(offsets, place, "right") - 1
-            before = np.minimum(place - offsets[row], _BEFORE).astype(np.uint8)
-            after = np.minimum(offsets[row + 1] - place, LENGTH).astype(np.uint8)
             around = data[np.clip(place[:, None] + np.arange(-_BEFORE, LENGTH), 0, len(data) - 1)]
+            around[~_reached(before, after)] = 0
             out.append((shard, home["block"], home["check"], pack(
                 np.diff(place, prepend=0).astype(np.uint32), keys[row].view(np.uint64), before, after, around.ravel())))
         return _table(out, ("shard", "block"))
     return run
 
 
-def _ranks(codes: np.ndarray) -> np.ndarray:
-    """Rank of every suffix by its first ``LENGTH`` codes, each below 512; equal starts, equal rank."""
-    n = len(codes)
-    codes = np.concatenate([codes, np.zeros(LENGTH, codes.dtype)]).astype(np.uint64)
-    key = np.zeros(n + LENGTH - 7, np.uint64)
-    for k in range(7):
-        key = key << np.uint64(9) | codes[k:k + len(key)]
-    rank = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-    for step in (7, 14, LENGTH - 28):
-        rank = np.unique(rank[:-step] << np.uint64(32) | rank[step:], return_inverse=True)[1].astype(np.uint64)
-    return rank[:n].astype(np.int64)
+def _reached(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Which of the bytes around each anchor its strings reach."""
+    column = np.arange(_WIDTH)
+    return (column >= _BEFORE - before[:, None].astype(int)) & (column < _BEFORE + after[:, None].astype(int))
+
+
+def _in_earlier(around: np.ndarray, inside: np.ndarray, whole: np.ndarray, group: np.ndarray,
+                keys: np.ndarray) -> np.ndarray:
+    """For each string of each row, whether a row of its group with a smaller key has it.
+
+    Rows come in order of group and key.  ``inside`` says which bytes count, ``whole``
+    which strings there are.
+    """
+    # Rank of each key in its group; equal keys share one.
+    fresh = np.diff(group, prepend=-1) != 0
+    rank = np.cumsum(fresh | (np.diff(keys, prepend=keys[0]) != 0))
+    rank -= np.maximum.accumulate(np.where(fresh, rank, 0))
+    # All of a group have the same anchor, so a few codes of the search's own replace it.
+    sides = np.r_[:_BEFORE, _BEFORE + PIECE:_WIDTH]
+    codes = np.zeros((len(around), 2 * _BEFORE + _MARKS), np.uint16)
+    codes[:, np.r_[:_BEFORE, _BEFORE + _MARKS:codes.shape[1]]] = np.where(inside[:, sides], around[:, sides].astype(np.uint16) + 1, 0)
+    found = np.zeros(whole.shape, bool)
+    for level in reversed(range(int(rank.max()).bit_length())):
+        is_open = (whole & ~found).any(axis=1)
+        later = (rank >> level & 1).astype(bool)
+        part = np.cumsum(fresh | (np.diff(rank >> level + 1, prepend=0) != 0)) - 1
+        asked = np.zeros(part[-1] + 1, bool)
+        asked[part[is_open & later]] = True
+        earlier_rows, later_rows = is_open & ~later & asked[part], np.flatnonzero(is_open & later)
+        if earlier_rows.any():
+            # A match can't leave its part, as the codes in the anchor's place number the parts.
+            for k in range(_MARKS):
+                codes[:, _BEFORE + k] = 257 + part // 255 ** k % 255
+            matches = RunIndex(codes[earlier_rows]).longest_matches(codes[later_rows])
+            found[later_rows] |= matches[:, :_BEFORE + 1] >= _BEFORE + _MARKS
+    return found
 
 
 def earlier(around: np.ndarray, before: np.ndarray, after: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each string around an anchor, as a bit, whether a smaller key has it too."""
-    column = np.arange(_WIDTH)
-    inside = (column >= _BEFORE - before[:, None].astype(int)) & (column < _BEFORE + after[:, None].astype(int))
+    inside = _reached(before, after)
     words = np.zeros((len(around), -(-_WIDTH // 8) * 8), np.uint8)
     words[:, :_WIDTH] = np.where(inside, around, 0)
     hashes = before.astype(np.uint64) << np.uint64(8) | after
@@ -186,29 +219,22 @@ def earlier(around: np.ndarray, before: np.ndarray, after: np.ndarray, keys: np.
     _, example, kind = np.unique(hashes, return_index=True, return_inverse=True)
     least = np.full(len(example), _NO_ID)
     np.minimum.at(least, kind, keys)
-    first = np.repeat(least[:, None], _BEFORE + 1, axis=1)
+    string = np.arange(_BEFORE + 1)
+    whole = (string + before[example, None] >= _BEFORE) & (string + PIECE <= after[example, None])
+    found = np.zeros(whole.shape, bool)
     anchor = np.ascontiguousarray(around[example, _BEFORE:_BEFORE + PIECE]).view(f"S{PIECE}").ravel()
     _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
     varied = np.flatnonzero(size[group] > 1)
-    varied = varied[np.argsort(group[varied], kind="stable")]
+    varied = varied[np.lexsort((least[varied], group[varied]))]
     groups, start = group[varied], 0
     while start < len(groups):
-        # Equal strings have one anchor, so whole groups can be ranked by themselves.
-        stop = int(np.searchsorted(groups, groups[min(start + _RANKED_ROWS, len(groups)) - 1], "right"))
+        # Equal strings have one anchor, so whole groups can be compared by themselves.
+        stop = int(np.searchsorted(groups, groups[min(start + _INDEXED_ROWS, len(groups)) - 1], "right"))
         part, start = varied[start:stop], stop
         some = example[part]
-        # A code of its own ends each row, so no string goes over it.
-        text = np.full((len(part), _WIDTH + 1), 300, np.uint16)
-        text[:, :_WIDTH] = np.where(inside[some], around[some].astype(np.uint16) + 1, 0)
-        rank = _ranks(text.ravel()).reshape(len(part), -1)[:, :_BEFORE + 1]
-        smallest = np.full(rank.max() + 1, _NO_ID)
-        np.minimum.at(smallest, rank, first[part])
-        first[part] = smallest[rank]
-    bits = np.zeros(len(keys), np.uint64)
-    for k in range(_BEFORE + 1):
-        whole = (k + before >= _BEFORE) & (k + PIECE <= after)
-        bits |= ((first[kind, k] < keys) & whole).astype(np.uint64) << np.uint64(k)
-    return bits
+        found[part] = _in_earlier(around[some], inside[some], whole[part], group[part], least[part])
+    hit = whole[kind] & (found[kind] | (least[kind] < keys)[:, None])
+    return (hit.astype(np.uint64) << string.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
 def _answer(table: pa.Table) -> pa.Table:
