@@ -21,12 +21,15 @@ from labmu.llm import (
     chat,
     decontaminate,
     languages,
+    prefix_trie,
     quality,
     repeats,
     secrets,
     simhash,
+    spellings,
     token_counts,
     token_files,
+    top_scores,
 )
 from labmu.session import job_dir, ship_package
 
@@ -133,6 +136,25 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.identify(table(spark, data_dir, "pages"), languages.fit_text(table(spark, data_dir, "documents")))
 
 
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of the documents with the more frequent spelling that each is probably a variant of."""
+    return spellings.variants(spellings.count_words(docs))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every vector whose id 100 divides."""
+    ship_package(spark)
+    vectors = top_scores.integer_vectors(table(spark, data_dir, "embeddings"))
+    best = top_scores.highest(vectors, vectors.where("key % 100 = 0"))
+    return best.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every beginning that conversations share, with its members, children and repeated text."""
+    ship_package(turns.sparkSession)
+    return prefix_trie.build(prefix_trie.sequences(turns, conversations))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back and sum up what was found.
 

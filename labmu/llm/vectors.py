@@ -13,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from labmu.llm.packing import gather
+
 # Text bytes worked on at once, so that their arrays stay in the processor's cache;
 # a longer text makes a slice of its own.
 SLICE_BYTES = 1 << 19
@@ -74,6 +76,7 @@ def _codes(fold_case: bool) -> np.ndarray:
 
 
 _EXACT, _FOLDED = _codes(False), _codes(True)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
@@ -125,18 +128,56 @@ def _spans(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> Spans:
     return Spans(starts, ends, rows, np.searchsorted(rows, np.arange(len(offsets))))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Spans:
-    """Maximal runs of bytes of a class, never across rows."""
-    member = inside[data]
-    edge = np.zeros(len(data) + 1, bool)
+def runs(inside: np.ndarray, offsets: np.ndarray) -> Spans:
+    """Maximal runs of bytes that are marked as inside, never across rows."""
+    edge = np.zeros(len(inside) + 1, bool)
     edge[offsets] = True
-    opens = member.copy()
-    opens[1:] &= ~member[:-1] | edge[1:-1]
-    closes = member
-    closes[:-1] = member[:-1] & (~member[1:] | edge[1:-1])
+    opens, closes = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1] | edge[1:-1]
+    closes[:-1] &= ~inside[1:] | edge[1:-1]
     return _spans(np.flatnonzero(opens), np.flatnonzero(closes) + 1, offsets)
 
 
+def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Spans:
+    """Maximal runs of bytes of a class, never across rows."""
+    return runs(inside[data], offsets)
+
+
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans as text."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data[gather(starts, sizes)])).cast(pa.string())
+
+
+def distinct(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One example of every distinct span, and for each span the index of its example.
+
+    Spans are told apart by their bytes; hashes only bring equal ones together.
+    """
+    _, example, same = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    sizes = ends - starts
+    other = sizes != sizes[example[same]]
+    for first, last in row_ranges(np.concatenate([[0], np.cumsum(np.where(other, 0, sizes))])):
+        fits = np.flatnonzero(~other[first:last]) + first
+        unlike = data[gather(starts[fits], sizes[fits])] != data[gather(starts[example[same[fits]]], sizes[fits])]
+        if unlike.any():
+            other[fits[np.unique(np.repeat(np.arange(len(fits)), sizes[fits])[unlike])]] = True
+    if other.any():
+        left = np.flatnonzero(other)
+        seen: dict[bytes, int] = {}
+        names = [seen.setdefault(data[a:b].tobytes(), len(seen)) for a, b in zip(starts[left].tolist(), ends[left].tolist(), strict=True)]
+        first = left[np.unique(names, return_index=True)[1]]
+        same[left] = len(example) + np.array(names)
+        example = np.concatenate([example, first])
+    return example, same
+
+
 def lines(data: np.ndarray, offsets: np.ndarray) -> Spans:
     """Lines separated by a newline; every row has one line at least."""
     breaks = np.flatnonzero(data == 10)
