@@ -35,6 +35,7 @@ GRAM_LENGTHS = range(3, 13)
 LIST_WORDS = 16            # words that share a gram which isn't frequent
 DICTIONARY_GRAMS = 1 << 20  # bound of the dictionary, which every task holds
 END = "$"
+BLOCK_BYTES = 4 << 20      # text counted at once
 
 
 def letter_runs(data: np.ndarray, offsets: np.ndarray) -> v.Spans:
@@ -46,7 +47,7 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> v.Spans:
 
 def _count(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in v.sliced(batches, "text", BLOCK_BYTES):
             data, offsets = v.buffers(batch.column("text"))
             data = v.lower(data)
             spans = letter_runs(data, offsets)
