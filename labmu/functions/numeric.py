@@ -114,11 +114,15 @@ def exact_mean(c: Column | str, digits: int) -> Column:
 
     The values are summed as whole units of 10^-digits (exact integers), so
     the mean does not depend on the order in which partitions are combined.
-    NULLs are ignored; no values gives NULL.
+    Values of a billion units or more, as from a mean near zero, are summed
+    beside them in doubles.  NULLs are ignored; no values gives NULL.
     """
     scale = float(10 ** digits)
-    units = F.rint(_col(c) * F.lit(scale)).cast("long")
-    return F.try_divide(F.sum(units).cast("double"), F.count(units).cast("double")) / F.lit(scale)
+    units = F.rint(_col(c) * F.lit(scale))
+    small = F.abs(units) < F.lit(1e9)
+    whole = F.sum(F.when(small, units).otherwise(F.lit(0.0)).cast("long")).cast("double")
+    total = whole + F.sum(F.when(small, F.lit(0.0)).otherwise(units))
+    return F.try_divide(total, F.count(units).cast("double")) / F.lit(scale)
 
 
 def conditional_mean(c: Column | str, digits: int = 2) -> Column:

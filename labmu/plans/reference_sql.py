@@ -20,7 +20,7 @@ def rnd(expr: str, digits: int) -> str:
 
 def exact_mean(expr: str, digits: int) -> str:
     scale = f"{10 ** digits}.0"
-    return (f"(sum(CAST(round_even(({expr}) * {scale}, 0) AS BIGINT))::DOUBLE"
+    return (f"(sum(CAST(round_even(({expr}) * {scale}, 0) AS HUGEINT))::DOUBLE"
             f" / nullif(count({expr}), 0) / {scale})")
 
 

@@ -8,7 +8,7 @@ an error; a missing optional column reads as NULL.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,16 @@ def check_headings(present: Iterable[str], required: Iterable[str], source: str)
         raise MissingColumnError(f"{source} lacks required column(s): {', '.join(missing)}")
 
 
+def column_places(header: Sequence[str | None], headings: dict[str, str]) -> dict[str, int]:
+    """Where each column stands, by our name for it.
+
+    ``headings`` gives our names of the export's headings.  A heading that is
+    itself one of our names counts only if the export's own is absent.
+    """
+    own = {name: place for place, name in enumerate(header) if name is not None}
+    return own | {headings[name]: place for name, place in own.items() if name in headings}
+
+
 def conform(df: DataFrame, schema: T.StructType, required: list[str] | tuple[str, ...] = (),
             source: str = "input") -> DataFrame:
     """Select ``schema``'s columns by name with its types; absent optional ones are NULL."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from labmu.functions import decimal_mean, numeric_text
+from labmu.functions import decimal_mean, exact_mean, numeric_text
 from labmu.operators import qc
 from labmu.operators.analyte_info import backfill_uncertainty, uncertainty_coverage
 from labmu.operators.sequence import rank_within_groups
@@ -95,3 +95,12 @@ def test_lot_summary_never_shuffles_lots_for_the_mapping(spark):
     assert rows.where(F.col("lot").isNull()).count() > 0
     keys = [(r["assay"], r["measurand"]) for r in rows.select("assay", "measurand").distinct().collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_mean_of_values_near_zero_is_no_error(spark):
+    df = spark.createDataFrame([("lot", 1e22), ("lot", 3e22), ("usual", 0.1), ("usual", 0.2), ("mixed", 1e22), ("mixed", 0.1), ("none", None)],
+                               "g string, v double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(exact_mean("v", 2).alias("m")).collect()}
+    assert got["lot"] == 2e22 and got["usual"] == 0.15 and got["mixed"] == 5e21 and got["none"] is None
+    lots = spark.createDataFrame([("A", "m", 10, 1e20, 1e22)], "assay string, measurand string, n long, uom double, cv_pct double")
+    assert qc.pool_lots(lots).first()["cv_pct"] == 1e22

@@ -175,7 +175,7 @@ def test_workbook_columns_far_to_the_right(spark, scratch_dir):
     heading = ["x"] * 20 + ["Assay", "Instrument", "Lot Name", "Count", "Mean", "UOM"]
     xlsx(f"{scratch_dir}/wide.xlsx", [heading, ["x"] * 20 + ["t ", "M", "L", 3, 1.5, 0.1]])
     with open(f"{scratch_dir}/wide.xlsx", "rb") as book:
-        assert len(rows(book.read())[0]) == 26
+        assert len(next(rows(book.read()))) == 26
     got = workbooks.read_qc_workbooks(spark, f"{scratch_dir}/wide.xlsx").first()
     assert (got["qc_test"], got["n"], got["mean"], got["intra"]) == ("t ", 3, 1.5, None)
 
@@ -216,3 +216,27 @@ def test_absent_exclusion_list_reads_as_empty(spark, scratch_dir):
     assert empty.count() == 0 and empty.columns == ["scheme", "analyte", "specimen", "reason"]
     with pytest.raises(AnalysisException):
         read_table(spark, scratch_dir, "qc_lots")
+
+
+def test_csv_fields_of_any_length_and_other_columns_with_our_names(spark, scratch_dir):
+    long = "x" * 200_000
+    write(f"{scratch_dir}/eqa/long.csv", f"target,Scheme name,Analyte,Specimen,Result,Targ,Comment\n9,S,a,1,2,3,{long}\n")
+    row = files.read_eqa_folder(spark, f"{scratch_dir}/eqa").first()
+    assert (row["target"], row["comment"]) == ("3", long)
+
+
+def test_workbook_text_is_kept_and_never_read_as_a_number(spark, scratch_dir):
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    xlsx(f"{scratch_dir}/odd.xlsx", [["Assay", "Instrument", "Lot Name", "Count", "Mean", "UOM", "qc_test"],
+                                     ["name", "M", "L", 3, "NaN", "1d", "other"]])
+    with zipfile.ZipFile(f"{scratch_dir}/odd.xlsx") as book:
+        parts = {n: book.read(n) for n in book.namelist()}
+    guided = "<si><r><t>na</t></r><r><t>me</t></r><rPh><t>guide</t></rPh></si>".encode()
+    for part in parts:
+        parts[part] = parts[part].replace(b"<si><t>name</t></si>", guided)
+    assert main.encode() in parts["xl/sharedStrings.xml"] and guided in parts["xl/sharedStrings.xml"]
+    with zipfile.ZipFile(f"{scratch_dir}/odd.xlsx", "w") as book:
+        for name, content in parts.items():
+            book.writestr(name, content)
+    row = workbooks.read_qc_workbooks(spark, f"{scratch_dir}/odd.xlsx").first()
+    assert (row["qc_test"], row["n"], row["mean"], row["uom"]) == ("name", 3, None, None)
