@@ -9,6 +9,9 @@ substituted once, so a value containing guillemets is never expanded again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from labmu.functions import measurand_sentence
 from labmu.functions.text import MULTIPLE_MARKER
 from labmu.operators.sequence import rank_within_groups
 from labmu.schemas import DOC_FIELDS
+from labmu.session import ship_package
+from labmu.sources.word import Template
 
 DEFAULT_TEMPLATE = "standard"
 DOCUMENT_SUFFIX = ".docx"
@@ -88,7 +93,29 @@ def render_documents(requests: DataFrame, templates: DataFrame,
 COPY_BUCKET_WIDTH = 2 ** 54
 
 
-def number_copies(rendered: DataFrame) -> DataFrame:
+def fill_word_template(requests: DataFrame, template: bytes) -> DataFrame:
+    """One filled Word file per request row, with the text of its page header and body.
+
+    Fields named like a request column take its value (NULL as empty text), and the
+    measurand's field its sentence; other fields stay.
+    """
+    ship_package(requests.sparkSession)
+    columns = "mu_doc_no string, file_name string, header_text string, body_text string, content binary"
+
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        word = Template(template, DOC_FIELDS)
+        for batch in batches:
+            rows = []
+            for row in batch.to_dict("records"):
+                content, header, body = word.fill(row)
+                rows.append((row["mu_doc_no"], row["file_name"], header, body, content))
+            yield pd.DataFrame(rows, columns=["mu_doc_no", "file_name", "header_text", "body_text", "content"])
+
+    values = [value.alias(name) for name, value in _placeholder_values().items()]
+    return document_fields(requests).select("file_name", *values).mapInPandas(fill, columns)
+
+
+def number_copies(rendered: DataFrame, content: str = "body") -> DataFrame:
     """Add ``copy_no`` (1, 2, ...) among rows sharing a file name.
 
     Writers use it to give each such document its own file instead of
@@ -97,6 +124,6 @@ def number_copies(rendered: DataFrame) -> DataFrame:
     even a file name shared by a large share of the requests is numbered
     without gathering its rows in one task.
     """
-    keyed = rendered.withColumn("_order", F.xxhash64("mu_doc_no", "file_name", "body"))
+    keyed = rendered.withColumn("_order", F.xxhash64("mu_doc_no", "file_name", content))
     ranked = rank_within_groups(keyed, ["file_name"], "_order", "copy_no", COPY_BUCKET_WIDTH)
     return ranked.drop("_order")

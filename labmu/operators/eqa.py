@@ -42,19 +42,19 @@ EQA_DATA_COLUMNS = ["assay", "measurand", "scheme", "analyte", "source_file", "l
 KEY = ["scheme", "analyte", "specimen"]
 
 
-def normalize_eqa_results(eqa: DataFrame) -> DataFrame:
+def normalize_eqa_results(eqa: DataFrame, *more: str) -> DataFrame:
     """Lineage, keys and raw result text; missing (NULL or NaN) target uncertainty is 0."""
     return eqa.select("source_file", "line_no", "scheme", "analyte", "specimen", "result", "target",
-                      F.coalesce(nan_to_null("std_uncertainty"), F.lit(0.0)).alias("std_uncertainty"))
+                      F.coalesce(nan_to_null("std_uncertainty"), F.lit(0.0)).alias("std_uncertainty"), *more)
 
 
-def numeric_results(eqa: DataFrame) -> DataFrame:
+def numeric_results(eqa: DataFrame, *more: str) -> DataFrame:
     """Rows whose result and target both read as plain numbers, converted to doubles.
 
     The pattern test is the filter; the conversion after it is a plain cast,
     so each text is matched against the pattern once.
     """
-    raw = normalize_eqa_results(eqa)
+    raw = normalize_eqa_results(eqa, *more)
     kept = raw.where(numeric_text("result") & numeric_text("target"))
     return (kept.withColumn("result", F.trim(F.col("result")).cast("double"))
                 .withColumn("target", F.trim(F.col("target")).cast("double")))

@@ -36,31 +36,36 @@ def safe_name(name: Column) -> Column:
 class Store:
     """Moves and marks of files through Hadoop's interface."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+    def __init__(self, spark: SparkSession):
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._files = self._path(root).getFileSystem(self._conf)
 
-    def _path(self, path: str):
-        return self._hadoop.Path(path)
+    def _at(self, path: str):
+        """The store that holds a path, and the path in its terms."""
+        place = self._hadoop.Path(path)
+        files = place.getFileSystem(self._conf)
+        return files, files.makeQualified(place)
 
     def exists(self, path: str) -> bool:
-        return self._files.exists(self._path(path))
+        files, place = self._at(path)
+        return files.exists(place)
 
     def children(self, path: str) -> list[str]:
-        return [status.getPath().toString() for status in self._files.listStatus(self._path(path))]
+        files, place = self._at(path)
+        return [status.getPath().toString() for status in files.listStatus(place)]
 
     def state(self, path: str) -> list[str]:
         """Name, size and time of each file below a path."""
-        found, files = [], self._files.listFiles(self._path(path), True)
-        while files.hasNext():
-            status = files.next()
+        files, place = self._at(path)
+        found, below = [], files.listFiles(place, True)
+        while below.hasNext():
+            status = below.next()
             found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
         return sorted(found)
 
     def write(self, path: str, text: str) -> None:
-        stream = self._files.create(self._path(path), True)
+        files, place = self._at(path)
+        stream = files.create(place, True)
         stream.write(bytearray(text.encode()))
         stream.close()
 
@@ -69,11 +74,12 @@ class Store:
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._conf)
-        context.rename(self._files.makeQualified(self._path(source)), self._files.makeQualified(self._path(target)), options)
+        files, place = self._at(source)
+        self._hadoop.FileContext.getFileContext(files.getUri(), self._conf).rename(place, self._at(target)[1], options)
 
     def remove(self, path: str) -> None:
-        self._files.delete(self._path(path), True)
+        files, place = self._at(path)
+        files.delete(place, True)
 
 
 def write_named_files(rows: DataFrame, folder: str, name: str, order_by: list[str], kind: str = "csv") -> None:
@@ -82,7 +88,7 @@ def write_named_files(rows: DataFrame, folder: str, name: str, order_by: list[st
     ``kind`` is 'csv', with headings and blanks for missing values, or 'text' for
     rows with one text column besides.  ``order_by`` is not written in text files.
     """
-    store, parts = Store(rows.sparkSession, folder), f"{folder}/_parts-{uuid.uuid4().hex}"
+    store, parts = Store(rows.sparkSession), f"{folder}/_parts-{uuid.uuid4().hex}"
     key = F.sha2(F.col(name), 256)
     names = {row.key: row.name for row in rows.select(key.alias("key"), F.col(name).alias("name")).distinct().toLocalIterator()}
     ordered = (rows.withColumn("_file", key).repartition("_file")
@@ -100,7 +106,7 @@ class Version:
     """One version of a set of reports, written step by step and then published."""
 
     def __init__(self, spark: SparkSession, root: str, sources: Iterable[str], *settings: object):
-        self.spark, self.root, self._store = spark, root, Store(spark, root)
+        self.spark, self.root, self._store = spark, root, Store(spark)
         seen = [line for source in sources if self._store.exists(source) for line in self._store.state(source)]
         self.name = hashlib.sha256("\n".join([*map(str, settings), *seen]).encode()).hexdigest()[:16]
         self.folder = f"{root}/versions/{self.name}"
@@ -121,13 +127,18 @@ class Version:
 
     def publish(self) -> None:
         """Let readers see this version from now on."""
-        draft = f"{self.root}/_{CURRENT}-{uuid.uuid4().hex}"
-        self._store.write(draft, self.name)
-        self._store.move(draft, f"{self.root}/{CURRENT}")
+        replace_current(self.spark, self.root, self.name)
+
+
+def replace_current(spark: SparkSession, root: str, name: str) -> None:
+    """Name the version that readers should use, in one step."""
+    store, draft = Store(spark), f"{root}/_{CURRENT}-{uuid.uuid4().hex}"
+    store.write(draft, name)
+    store.move(draft, f"{root}/{CURRENT}")
 
 
 def published(spark: SparkSession, root: str) -> str | None:
     """Folder of the version that readers should use, if there is one."""
-    if not Store(spark, root).exists(f"{root}/{CURRENT}"):
+    if not Store(spark).exists(f"{root}/{CURRENT}"):
         return None
     return f"{root}/versions/{spark.read.text(f'{root}/{CURRENT}').first()[0]}"
