@@ -97,9 +97,9 @@ def grams(word: str, frequent: set[str]) -> tuple[int, int, set[str]]:
     return head, tail, found
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, list_words: int = LIST_WORDS) -> DataFrame:
     """``a`` and ``b``, each pair of near words once, with their counts ``n_a`` and ``n_b``."""
-    frequent = words.sparkSession.sparkContext.broadcast(set(frequent_grams(words)))
+    frequent = words.sparkSession.sparkContext.broadcast(set(frequent_grams(words, list_words)))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +121,8 @@ def near_words(words: DataFrame) -> DataFrame:
             .select(F.col("a.word").alias("a"), F.col("b.word").alias("b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b")))
 
 
-def variants(counted: DataFrame, least_count: int = LEAST_COUNT, ratio: int = FORM_RATIO) -> DataFrame:
+def variants(counted: DataFrame, least_count: int = LEAST_COUNT, ratio: int = FORM_RATIO,
+             list_words: int = LIST_WORDS) -> DataFrame:
     """Every word with ``n``, its ``form``, the ``root`` that forms lead to, ``n_near`` and ``form_n``.
 
     ``counted`` has distinct words, as ``count_words`` gives them.
@@ -130,7 +131,7 @@ def variants(counted: DataFrame, least_count: int = LEAST_COUNT, ratio: int = FO
     words = counted.where(F.col("n") >= least_count).select("word", "n").checkpoint()
     sides = F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("n_a").alias("n"), F.struct((-F.col("n_b")).alias("less"), F.col("b").alias("word")).alias("near")),
                               F.struct(F.col("b").alias("word"), F.col("n_b").alias("n"), F.struct((-F.col("n_a")).alias("less"), F.col("a").alias("word")).alias("near"))))
-    best = near_words(words).select(sides.alias("side")).groupBy("side.word").agg(F.count("*").alias("n_near"), F.min("side.near").alias("near"))
+    best = near_words(words, list_words).select(sides.alias("side")).groupBy("side.word").agg(F.count("*").alias("n_near"), F.min("side.near").alias("near"))
     joined = words.join(best.toDF("word", "n_near", "near").select("word", "n_near", F.col("near.word").alias("near"), (-F.col("near.less")).alias("near_n")), "word", "left")
     is_form = F.col("near_n") >= ratio * F.col("n")
     found = joined.select("word", "n", F.when(is_form, F.col("near")).alias("form"), F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
