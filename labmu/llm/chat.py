@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 OPEN, TELL, CLOSE = "### ", ": ", "</turn>\n"
 LEARNED = "assistant"
 _MARK = f"(?:{re.escape(OPEN)}|{re.escape(TELL)}|</turn>)"
-_CONFLICT = re.compile(rf"(\\*)({_MARK}|\Z)")
-_NEXT = re.compile(rf"(\\*)({_MARK})")
+# Each run of backslashes is tried once, from its start.
+_CONFLICT = re.compile(rf"(?<!\\)(\\*+)({_MARK}|\Z)")
+_NEXT = re.compile(rf"(?<!\\)(\\*+)({_MARK})")
 
 Turn = tuple[str, str]
 

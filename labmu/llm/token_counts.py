@@ -65,9 +65,9 @@ class LongestMatch:
         """Number of tokens in each span of the data."""
         order = np.argsort(starts - ends, kind="stable")
         starts, sizes = starts[order], (ends - starts)[order]
-        node, total = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        node, total, falling = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64), -sizes
         for place in range(int(sizes[0]) if len(sizes) else 0):
-            waiting = np.arange(np.searchsorted(-sizes, -place, "left"))
+            waiting = np.arange(np.searchsorted(falling, -place, "left"))
             byte = data[starts[waiting] + place].astype(np.int64)
             while len(waiting):
                 edge = node[waiting] << 8 | byte

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from labmu.llm.packing import gather
 # a longer text makes a slice of its own.
 SLICE_BYTES = 1 << 19
 
+LONG_SPAN = 255
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
@@ -95,11 +98,20 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 fold_case: bool = False) -> np.ndarray:
-    """64-bit hash of every span ``data[start:end]``, in time linear in the data."""
+    """64-bit hash of every span ``data[start:end]``, in time linear in the data.
+
+    Sums modulo 2^64 can't tell some long texts of two letters apart, so spans of over
+    ``LONG_SPAN`` bytes have a cryptographic hash.
+    """
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _EXACT)[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for span in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        text = data[starts[span]:ends[span]]
+        digest = blake2b(lower(text) if fold_case else text, digest_size=8).digest()
+        hashes[span] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def byte_class(members: bytes) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from labmu.llm import prefix_trie, spellings, top_scores
+from labmu.llm import byte_pairs, chat, prefix_trie, spellings, token_counts, top_scores
 from labmu.llm import vectors as v
 from labmu.session import ship_package
 
@@ -68,18 +69,46 @@ def test_words_are_counted_over_whole_texts(spark):
     assert spellings.variants(spellings.count_words(docs.limit(0))).count() == 0
 
 
-def test_spans_with_equal_hashes_stay_apart():
-    # The Thue-Morse words of 1,024 letters have equal polynomial hashes modulo 2^64.
+def alike() -> list[str]:
+    """Two Thue-Morse words, which sums modulo 2^64 can't tell apart."""
     word = "a"
     while len(word) < 1024:
         word += word.translate(str.maketrans("ab", "ba"))
-    words = [word, word.translate(str.maketrans("ab", "ba")), word, "b"]
+    return [word, word.translate(str.maketrans("ab", "ba"))]
+
+
+def test_spans_that_sums_confuse_stay_apart(monkeypatch):
+    words = [*alike(), alike()[0], "b"]
     data = np.frombuffer("".join(words).encode(), np.uint8)
     ends = np.cumsum([len(w) for w in words])
     starts = ends - [len(w) for w in words]
-    assert len(set(v.span_hashes(data, starts, ends).tolist())) == 2
-    example, same = v.distinct(data, starts, ends)
-    assert [words[example[k]] for k in same] == words and same[0] == same[2]
+    for long, hashes in ((v.LONG_SPAN, 3), (9999, 2)):
+        monkeypatch.setattr(v, "LONG_SPAN", long)
+        assert len(set(v.span_hashes(data, starts, ends).tolist())) == hashes
+        example, same = v.distinct(data, starts, ends)
+        assert [words[example[k]] for k in same] == words and same[0] == same[2]
+
+
+def test_alike_words_are_encoded_and_counted_apart(spark):
+    ship_package(spark)
+    a, b = alike()
+    docs = spark.createDataFrame([(1, f"{a}\n{b}\n{a} "), (2, f"{b} {a}")], "doc_id long, text string")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = byte_pairs.read_ranks(lines)
+    got = {r["doc_id"]: bytes(r["decoded"]).decode() for r in byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect()}
+    assert got == {r["doc_id"]: r["text"] for r in docs.collect()}
+    longest = token_counts.LongestMatch(ranks)
+
+    def size(word: str) -> int:
+        return int(longest.count(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word)]))[0])
+    counts = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, ranks).collect()}
+    assert counts[2] == size(b) + size(f" {a}")
+
+
+def test_long_runs_of_backslashes_take_linear_time():
+    said = "\\" * 400_000 + "x" + "\\" * 5 + "### "
+    turns = [("user", said), ("assistant", "\\" * 400_000)]
+    assert [(role, text) for role, text, _, _ in chat.parse(chat.render(turns))] == turns
 
 
 def trie_by_force(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
