@@ -161,15 +161,17 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "doc_id",
     for rule in rules:
         re.compile(rule.pattern)
     wanted = sorted({t for _, _, needs in _alternatives(rules) for t in needs})
-    found = candidates(postings(docs, wanted, key, text), rules).toDF("_key", "_kinds")
-    joined = docs.join(found, F.col(key).eqNullSafe(F.col("_key")), "left")
+    own = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    owner, asked = f"{own}key", f"{own}kinds"
+    found = candidates(postings(docs, wanted, key, text), rules).toDF(owner, asked)
+    joined = docs.join(found, F.col(key).eqNullSafe(F.col(owner)), "left")
     body, kinds = F.coalesce(F.col(text), F.lit("")), []
     for rank, rule in enumerate(rules):
         spans = _spans(body, rank, rule)
         if trigram_query(rule.pattern):
-            spans = F.when(F.array_contains("_kinds", rule.kind), spans).otherwise(F.array().cast(SPANS))
+            spans = F.when(F.array_contains(asked, rule.kind), spans).otherwise(F.array().cast(SPANS))
         kinds.append(spans)
-    return joined.withColumn(into, F.array_sort(F.concat(*kinds))).drop("_key", "_kinds")
+    return joined.withColumn(into, F.array_sort(F.concat(*kinds))).drop(owner, asked)
 
 
 def listed(spans: Column) -> Column:
