@@ -23,17 +23,20 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return job_dir(spark, name, source_key(data_dir))
 
 
-def build_eqa_table(t: LabTables, path: str) -> DataFrame:
-    """Write the EQA data of the folder and read it back.
+def write_mapped_results(specimens: DataFrame, mappings: DataFrame, path: str) -> DataFrame:
+    """Write results joined to measurands (full outer join) and read them back.
 
     The results are read once: the measurands without results follow from the
     keys in the written rows, and are added to them.
     """
-    mappings = t.assay_map()
-    retained = eqa.retained_results(t.eqa_results(), t.eqa_exclusions())
-    written = write_and_reload(eqa.match_results(retained, mappings), path)
+    written = write_and_reload(eqa.match_results(specimens, mappings), path)
     eqa.resultless_measurands(written, mappings).write.mode("append").parquet(path)
-    return t.spark.read.parquet(path)
+    return specimens.sparkSession.read.parquet(path)
+
+
+def build_eqa_table(t: LabTables, path: str) -> DataFrame:
+    """Write the EQA data of the folder and read it back."""
+    return write_mapped_results(eqa.retained_results(t.eqa_results(), t.eqa_exclusions()), t.assay_map(), path)
 
 
 def build_tables(t: LabTables, qc_path: str, eqa_path: str) -> tuple[DataFrame, DataFrame]:

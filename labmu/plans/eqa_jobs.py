@@ -8,7 +8,7 @@ from labmu.operators import analyte_info, eqa
 from labmu.operators.common import select_scope
 from labmu.operators.mappings import assays_without_eqa as mapping_assays_without_eqa
 from labmu.operators.status import assay_failures
-from labmu.plans.common import build_eqa_table, eqa_data, inputs, output_path, status_rows
+from labmu.plans.common import build_eqa_table, eqa_data, inputs, output_path, status_rows, write_mapped_results
 from labmu.sources.writers import write_and_reload, write_csv_per_assay, write_table
 
 
@@ -58,7 +58,7 @@ def eqa_review_outliers(spark: SparkSession, data_dir: str, low: float = eqa.REV
 def eqa_map_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric results joined to measurands by scheme and analyte (full outer join)."""
     t = inputs(spark, data_dir)
-    return eqa.map_eqa_results(eqa.specimen_bias(t.eqa_results()), t.assay_map())
+    return write_mapped_results(eqa.specimen_bias(t.eqa_results()), t.assay_map(), output_path(spark, data_dir, "eqa_mapped_results"))
 
 
 def eqa_data_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
+from labmu import schemas
 from labmu.functions import decimal_mean, exact_mean, numeric_text
-from labmu.operators import qc
+from labmu.operators import eqa, performance, qc
 from labmu.operators.analyte_info import backfill_uncertainty, uncertainty_coverage
+from labmu.operators.mappings import assays_without_eqa
 from labmu.operators.sequence import rank_within_groups
 from labmu.plans import eqa_jobs, qc_jobs
+from labmu.sources.tables import LabTables
 from tests import golden
 
 
@@ -104,3 +109,53 @@ def test_mean_of_values_near_zero_is_no_error(spark):
     assert got["lot"] == 2e22 and got["usual"] == 0.15 and got["mixed"] == 5e21 and got["none"] is None
     lots = spark.createDataFrame([("A", "m", 10, 1e20, 1e22)], "assay string, measurand string, n long, uom double, cv_pct double")
     assert qc.pool_lots(lots).first()["cv_pct"] == 1e22
+
+
+def test_hand_worked_series_and_trend(spark):
+    m, specimens = golden.mappings(spark), eqa.specimen_bias(golden.eqa_results(spark))
+    retained = eqa.drop_outliers(specimens)
+    data = eqa.map_eqa_results(retained, m)
+    of_b = [(50.0, -12.0), (50.0, 0.0), (50.0, 12.0)]
+    of_a = [(100.0, 7.0), (100.0, 10.0), (100.0, 13.0)]
+    by_scheme = sorted((r["analyte"], r["target"], r["bias_pct"]) for r in eqa.scheme_series(retained, "S").collect())
+    assert by_scheme == [("a", *p) for p in of_a] + [("b", *p) for p in of_b] + [("z", 10.0, 80.0)]
+    by_assay = sorted((r["assay"], r["measurand"], r["target"], r["bias_pct"]) for r in eqa.assay_series(data).collect())
+    assert by_assay == [("P", "A", *p) for p in of_a] + [("P", "B", *p) for p in of_b] + [("U", "A", *p) for p in of_a]
+    assert [r["assay"] for r in assays_without_eqa(m).collect()] == ["F"]
+    refused = eqa.non_numeric_results(golden.eqa_results(spark)).collect()
+    assert [(r["specimen"], r["reason"]) for r in refused] == [("2020.11", "result")]
+    points = [("X", "m", 1.0, t, b) for t, b in [(1.0, 1.0), (2.0, 3.0), (3.0, 5.0)]] + [("X", "k", 1.0, 7.0, 1.0)]
+    lines = eqa.bias_trend(spark.createDataFrame(points, "assay string, measurand string, result double, target double, bias_pct double"))
+    got = {r["measurand"]: (r["n_points"], r["slope"], r["intercept"]) for r in lines.collect()}
+    assert got["k"] == (1, None, None) and got["m"][0] == 3
+    assert abs(got["m"][1] - 2.0) < 1e-12 and abs(got["m"][2] + 1.0) < 1e-12
+
+
+def test_hand_worked_grades_and_copied_files(spark):
+    graded = spark.createDataFrame(
+        [("P", "a", "Optimal", "Not met", "Minimal"), ("P", "b", "Optimal", "Optimal", "Not evaluated")],
+        "assay string, measurand string, cv_grade string, bias_grade string, te_grade string")
+    counts = {(r["metric"], r["grade"]): r["n_measurands"] for r in performance.grade_counts(graded).collect()}
+    assert counts == {("cv", "Optimal"): 2, ("bias", "Not met"): 1, ("bias", "Optimal"): 1, ("te", "Minimal"): 1, ("te", "Not evaluated"): 1}
+    assert [r["measurand"] for r in performance.targets_not_met(graded).collect()] == ["a"]
+    early, late = datetime(2020, 1, 1), datetime(2020, 2, 1)
+    rows = [(name, k, when, "S", "a", "1", result, "2", None, None, None)
+            for name, when, results in [("new (copy)", late, "12"), ("old", early, "12"), ("other", early, "13"), ("part", early, "1")]
+            for k, result in enumerate(results)]
+    copies = eqa.duplicate_files(spark.createDataFrame(rows, schemas.EQA_RESULTS)).collect()
+    assert sorted((r["source_file"], r["n_rows"], r["original_file"], r["n_copies"]) for r in copies) == [
+        ("new (copy)", 2, "old", 2), ("old", 2, "old", 2)]
+
+
+def test_results_and_lots_are_read_once(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        t = LabTables(spark, sf001)
+        matched = eqa.match_results(eqa.specimen_bias(t.eqa_results()), t.assay_map())
+        plan = matched._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("eqa_results.parquet") == 1 and "Exchange hashpartitioning" not in plan
+        pooled = qc.imprecision(qc.build_qc_data(t.qc_lots(), t.assay_map()), t.assay_map())
+        assert pooled._jdf.queryExecution().executedPlan().toString().count("qc_lots.parquet") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
