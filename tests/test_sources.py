@@ -240,3 +240,24 @@ def test_workbook_text_is_kept_and_never_read_as_a_number(spark, scratch_dir):
             book.writestr(name, content)
     row = workbooks.read_qc_workbooks(spark, f"{scratch_dir}/odd.xlsx").first()
     assert (row["qc_test"], row["n"], row["mean"], row["uom"]) == ("name", 3, None, None)
+
+
+def test_large_files_are_read_in_parts(spark, scratch_dir):
+    head = "Scheme name,Analyte,Specimen,Result,Targ,Comment"
+    notes = ['"a ""quoted"" note"', '"two\r\nlines, and\n\n""more"""', "", "plain", '"\n"']
+    lines = [f"S,a{k},{k},1.5,2,{notes[k % 5]}" for k in range(300)]
+    write(f"{scratch_dir}/eqa/one.csv", "\ufeff" + "\r\n".join([head, *lines]) + "\r\n")
+    write(f"{scratch_dir}/eqa/two.csv", "Targ,Result,Specimen,Analyte,Scheme name\n2,1,x,b,S\n\n3,1,y,b,S")
+    write(f"{scratch_dir}/eqa/none.csv", head)
+    columns = ["line_no", "scheme", "analyte", "specimen", "result", "target", "comment"]
+    whole = files.read_eqa_folder(spark, f"{scratch_dir}/eqa")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        parts = files.read_eqa_folder(spark, f"{scratch_dir}/eqa", large_files=True)
+        assert files.split_csv_records(spark, f"{scratch_dir}/eqa/one.csv").where("line_no > 1").count() == 300
+        assert spark.read.text(f"{scratch_dir}/eqa/one.csv").rdd.getNumPartitions() > 10
+        got = sorted(map(tuple, parts.select(*columns).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(map(tuple, whole.select(*columns).collect()), key=str) and len(got) == 302
