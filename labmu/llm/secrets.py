@@ -16,6 +16,7 @@ that share an id are scanned one by one.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as op
 from re import _parser as parser
@@ -49,6 +50,7 @@ RULES = BASE_RULES + MORE_RULES
 SPANS = "array<struct<start: int, rank: int, kind: string, end: int>>"
 MASK = "[removed]"
 _MOST_STRINGS = 64
+_PIECE = 1024             # code points of a text that are cut off together
 
 
 def _trigrams(text: str) -> frozenset[str]:
@@ -133,23 +135,37 @@ def candidates(index: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
             .where("bits = all").groupBy("key").agg(F.collect_set("kind").alias("kinds")))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Each item with all before it added.
+
+    Distances double from step to step, so n items take n log n additions, and no
+    array grows item by item.
+    """
+    def steps(known: Column) -> Column:
+        distances = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda far: far < F.size(known))
+        return F.aggregate(distances, known, lambda done, far: F.transform(
+            done, lambda item, i: F.when(i >= far, add(item, done[i - far])).otherwise(item)))
+
+    return _with(items, steps)
+
+
 def _spans(text: Column, rank: int, rule: Rule) -> Column:
     """Places of a rule's matches, from the lengths of matches and of what lies between."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
                          F.transform(F.regexp_extract_all(text, pattern, 0), F.length).alias("size"),
                          F.transform(F.regexp_extract_all(text, pattern, rule.group), F.length).alias("told"))
-    none = F.array().cast(SPANS)
-
-    def step(done: Column, part: Column) -> Column:
-        start = done.at + part.gap
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
-                        (start + part.size).alias("end"))
-        return F.struct((start + F.coalesce(part.size, F.lit(0))).alias("at"), F.when(
-            part.told >= rule.least, F.concat(done.spans, F.array(span))).otherwise(done.spans).alias("spans"))
-
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done.spans)
-    return F.when(F.rlike(text, pattern), found).otherwise(none)
+    ends = _running(F.transform(parts, lambda part: F.struct(
+        (part.gap + F.coalesce(part.size, F.lit(0))).alias("end"), part.size.alias("size"), part.told.alias("told"))),
+        lambda part, before: part.withField("end", part.end + before.end))
+    found = F.transform(F.filter(ends, lambda part: part.told >= rule.least), lambda part: F.struct(
+        (part.end - part.size).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), part.end.alias("end")))
+    return F.when(F.rlike(text, pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "doc_id", text: str = "text",
@@ -180,13 +196,26 @@ def listed(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
-    """The text with every secret replaced; overlapping ones count as one."""
-    def step(done: Column, span: Column) -> Column:
-        fresh = span.start >= done.at
-        between = F.substring(text, done.at + 1, span.start - done.at)
-        return F.struct(F.greatest(done.at, span.end).alias("at"),
-                        F.when(fresh, F.concat(done.out, between, F.lit(mask))).otherwise(done.out).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, step, lambda done: F.concat(done.out, F.substring(text, done.at + 1, F.length(text)))))
+    """The text with every secret replaced; overlapping ones count as one.
+
+    ``spans`` come in order of start.  The text is cut into pieces of equal length
+    first, as finding a place in a long text means counting from its start.
+    """
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _PIECE).cast("int")
+        some = F.slice(pieces, first + 1, F.floor(end / _PIECE).cast("int") - first + 1)
+        return F.substring(F.array_join(some, ""), start % _PIECE + 1, end - start)
+
+    def replaced(pieces: Column, reached: Column) -> Column:
+        def part(span: Column, i: Column) -> Column:
+            at = F.when(i > 0, reached[i - 1].end).otherwise(0)
+            return F.when(span.start >= at, F.concat(between(pieces, at, span.start), F.lit(mask))).otherwise("")
+
+        rest = between(pieces, F.element_at(reached, -1).end, F.length(text))
+        return F.concat(F.array_join(F.transform(reached, part), ""), rest)
+
+    reached = _running(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"))),
+                       lambda span, before: span.withField("end", F.greatest(span.end, before.end)))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) == 0, text).otherwise(
+        _with(pieces, lambda cut: _with(reached, lambda known: replaced(cut, known))))
