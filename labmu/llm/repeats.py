@@ -5,15 +5,18 @@ with a smaller id.  Two equal strings also agree on the piece of ``PIECE`` bytes
 with the smallest hash, their anchor.  So equal strings meet in the shard that the
 anchor's hash names, and texts need not be compared with all others:
 
-1. Blocks of documents send the hashes of their anchors; shards answer which occur
-   more than once.
-2. For those alone, blocks send the bytes around the anchor, as far as the strings
-   with this anchor reach.
+1. Blocks of documents send the hashes of their anchors, each once; shards answer which
+   other blocks have too.
+2. For repeated anchors alone, blocks send the bytes around them, as far as the strings
+   with this anchor reach.  Equal surroundings in a block are sent once, with
+   their smallest id, so a passage in every document costs a row per block.
 3. A shard keeps equal surroundings once, with the smallest id among them.  What
    differs is halved by id, again and again: the earlier half goes into a
    run-length index (``run_index``), and the later half streams through it for its
    longest matches.  Surroundings whose strings are all found drop out.
-4. Blocks mark the bytes under the strings found.
+4. Blocks mark the bytes under the strings found, also where they held surroundings back.
+
+The number of shards follows from the size of the texts, so a shard's size does not.
 
 All strings are judged on the input, not on what is left.  Null text counts as empty.
 A document without an id comes after all others, and rows that share an id
@@ -39,10 +42,12 @@ from labmu.llm.run_index import RunIndex
 LENGTH = 50
 PIECE = 24               # long enough to be rare by chance; three times eight bytes
 BLOCK_BYTES = 4 << 20
+SHARD_BYTES = 32 << 20   # of text for each shard
 _BEFORE = LENGTH - PIECE                # bytes before an anchor that its strings reach
 _WIDTH = _BEFORE + LENGTH
 _PLACE = np.uint64(0xFFFFFFFF)
-_INDEXED_ROWS = 1 << 14                 # surroundings compared at once
+_INDEXED_ROWS = 1 << 14                 # surroundings in one index
+_COMPARED_ROWS = 1 << 16                # surroundings of a block compared at once
 _MARKS = 3                              # codes that stand for an anchor in the index
 _NO_ID = np.int64(np.iinfo(np.int64).max)
 
@@ -116,6 +121,7 @@ def _send_anchors(shards: int):
         for block, batch in _blocks(batches):
             data, offsets = v.buffers(batch.column("text"))
             hashes, check = anchors(data, offsets)[1], _check(data)
+            hashes = np.unique(hashes)
             # 40 bits tell anchors of a shard apart well enough: a mistake costs a comparison.
             rows = [(shard, block, check, pack(hashes[at] >> np.uint64(24))) for shard, at in _dealt(hashes, shards)]
             yield from _table(rows, ("shard", "block")).to_batches()
@@ -132,7 +138,7 @@ def _send_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Answer each block which of its anchors occur more than once."""
+    """Answer each block which of its anchors other blocks have too."""
     rows = table.to_pylist()
     hashes = [unpack(r["packed"])[0] for r in rows]
     _, inverse, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
@@ -149,22 +155,52 @@ def _home(table: pa.Table, answers: pa.Table) -> tuple[dict, np.ndarray, np.ndar
     return home, data, np.concatenate([[0], np.cumsum(home["sizes"])]).astype(np.int64), rows
 
 
+class _Surroundings:
+    """Anchors of a block, and for each the one that speaks for all with equal surroundings.
+
+    That is the one with the smallest id, the first of equal ones.
+    """
+
+    def __init__(self, home: dict, data: np.ndarray, offsets: np.ndarray):
+        self.data = data
+        self.places, self.hashes, self.before, self.after = anchors(data, offsets)
+        keys = np.array([_NO_ID if k is None else k for k in home["keys"]], np.int64)
+        self.keys = keys[np.searchsorted(offsets, self.places, "right") - 1]
+        self.distinct, self.anchor, counts = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        self.repeated = counts > 1
+        self.speaker = np.arange(len(self.places))
+        again = np.flatnonzero(self.repeated[self.anchor])
+        again = again[np.argsort(self.keys[again], kind="stable")]
+        for some in np.split(again[np.argsort(self.anchor[again], kind="stable")], self._cuts(counts)):
+            example, kind = _kinds(self.around(some), self.before[some], self.after[some])
+            self.speaker[some] = some[example[kind]]
+
+    def _cuts(self, counts: np.ndarray) -> np.ndarray:
+        """Where to cut the repeated anchors so that about as many are compared at once, equal ones together."""
+        ends = np.cumsum(counts[self.repeated])
+        return ends[np.flatnonzero(np.diff(ends // _COMPARED_ROWS))]
+
+    def around(self, at: np.ndarray) -> np.ndarray:
+        """The bytes around anchors; zero where their strings don't reach."""
+        found = self.data[np.clip(self.places[at, None] + np.arange(-_BEFORE, LENGTH), 0, len(self.data) - 1)]
+        found[~_reached(self.before[at], self.after[at])] = 0
+        return found
+
+
 def _send_surroundings(shards: int):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         home, data, offsets, rows = _home(table, answers)
-        shared, out = {r["shard"]: r["packed"] for r in rows}, []
-        places, hashes, reach_before, reach_after = anchors(data, offsets if shared else offsets[:1])
-        keys = np.array([_NO_ID if k is None else k for k in home["keys"]], np.int64)
-        for shard, at in _dealt(hashes, shards):
-            if shard not in shared:
-                continue
-            flags = np.unpackbits(np.frombuffer(shared[shard], np.uint8), count=len(at)).astype(bool)
-            place, before, after = (x[at[flags]] for x in (places, reach_before, reach_after))
-            row = np.searchsorted(offsets, place, "right") - 1
-            around = data[np.clip(place[:, None] + np.arange(-_BEFORE, LENGTH), 0, len(data) - 1)]
-            around[~_reached(before, after)] = 0
+        block, asked, out = _Surroundings(home, data, offsets), {r["shard"]: r["packed"] for r in rows}, []
+        shared = block.repeated.copy()
+        for shard, at in _dealt(block.distinct, shards):
+            if shard in asked:
+                shared[at] |= np.unpackbits(np.frombuffer(asked[shard], np.uint8), count=len(at)).astype(bool)
+        speaks = np.flatnonzero(shared[block.anchor] & (block.speaker == np.arange(len(block.places))))
+        for shard, at in _dealt(block.hashes[speaks], shards):
+            some = speaks[at]
             out.append((shard, home["block"], home["check"], pack(
-                np.diff(place, prepend=0).astype(np.uint32), keys[row].view(np.uint64), before, after, around.ravel())))
+                np.diff(block.places[some], prepend=0).astype(np.uint32), block.keys[some].view(np.uint64),
+                block.before[some], block.after[some], block.around(some).ravel())))
         return _table(out, ("shard", "block"))
     return run
 
@@ -175,6 +211,30 @@ def _reached(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (column >= _BEFORE - before[:, None].astype(int)) & (column < _BEFORE + after[:, None].astype(int))
 
 
+def _kinds(around: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First row of each kind of surroundings, and each row's kind."""
+    words = np.zeros((len(around), -(-(_WIDTH + 2) // 8) * 8), np.uint8)
+    words[:, :_WIDTH], words[:, _WIDTH], words[:, _WIDTH + 1] = around, before, after
+    words = words.view(np.uint64)
+    hashes = np.zeros(len(around), np.uint64)
+    for word in words.T:
+        hashes = v.mix(hashes * np.uint64(0x9E3779B97F4A7C15) + word)
+    _, example, kind = np.unique(hashes, return_index=True, return_inverse=True)
+    if (words != words[example[kind]]).any():  # different rows with one hash
+        _, example, kind = np.unique(words, axis=0, return_index=True, return_inverse=True)
+    return example, kind
+
+
+def _whole(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Which of the strings around each anchor there are."""
+    string = np.arange(_BEFORE + 1)
+    return (string + before[:, None] >= _BEFORE) & (string + PIECE <= after[:, None])
+
+
+def _as_bits(strings: np.ndarray) -> np.ndarray:
+    return (strings.astype(np.uint64) << np.arange(_BEFORE + 1, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+
+
 def _in_earlier(around: np.ndarray, inside: np.ndarray, whole: np.ndarray, group: np.ndarray,
                 keys: np.ndarray) -> np.ndarray:
     """For each string of each row, whether a row of its group with a smaller key has it.
@@ -210,17 +270,11 @@ def _in_earlier(around: np.ndarray, inside: np.ndarray, whole: np.ndarray, group
 def earlier(around: np.ndarray, before: np.ndarray, after: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each string around an anchor, as a bit, whether a smaller key has it too."""
     inside = _reached(before, after)
-    words = np.zeros((len(around), -(-_WIDTH // 8) * 8), np.uint8)
-    words[:, :_WIDTH] = np.where(inside, around, 0)
-    hashes = before.astype(np.uint64) << np.uint64(8) | after
-    for word in words.view(np.uint64).T:
-        hashes = v.mix(hashes * np.uint64(0x9E3779B97F4A7C15) + word)
     # Equal surroundings count once, with the smallest key.
-    _, example, kind = np.unique(hashes, return_index=True, return_inverse=True)
+    example, kind = _kinds(np.where(inside, around, 0), before, after)
     least = np.full(len(example), _NO_ID)
     np.minimum.at(least, kind, keys)
-    string = np.arange(_BEFORE + 1)
-    whole = (string + before[example, None] >= _BEFORE) & (string + PIECE <= after[example, None])
+    whole = _whole(before[example], after[example])
     found = np.zeros(whole.shape, bool)
     anchor = np.ascontiguousarray(around[example, _BEFORE:_BEFORE + PIECE]).view(f"S{PIECE}").ravel()
     _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
@@ -233,8 +287,7 @@ def earlier(around: np.ndarray, before: np.ndarray, after: np.ndarray, keys: np.
         part, start = varied[start:stop], stop
         some = example[part]
         found[part] = _in_earlier(around[some], inside[some], whole[part], group[part], least[part])
-    hit = whole[kind] & (found[kind] | (least[kind] < keys)[:, None])
-    return (hit.astype(np.uint64) << string.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
+    return _as_bits(whole[kind] & (found[kind] | (least[kind] < keys)[:, None]))
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -254,14 +307,20 @@ def _answer(table: pa.Table) -> pa.Table:
 
 def _remove(table: pa.Table, answers: pa.Table) -> pa.Table:
     home, data, offsets, rows = _home(table, answers)
-    change = np.zeros(len(data) + 1, np.int64)
+    block = _Surroundings(home, data, offsets)
+    found = np.zeros(len(block.places), np.uint64)
     for row in rows:
         step, bits = unpack(row["packed"])
-        place = np.cumsum(step, dtype=np.int64) - _BEFORE
-        for k in range(_BEFORE + 1):
-            start = place[bits >> np.uint64(k) & np.uint64(1) == 1] + k
-            np.add.at(change, start, 1)
-            np.add.at(change, start + LENGTH, -1)
+        found[np.searchsorted(block.places, np.cumsum(step, dtype=np.int64))] = bits
+    found = found[block.speaker]
+    later = np.flatnonzero(block.keys > block.keys[block.speaker])
+    found[later] = _as_bits(_whole(block.before[later], block.after[later]))
+    hit = np.flatnonzero(found)
+    place, bits, change = block.places[hit] - _BEFORE, found[hit], np.zeros(len(data) + 1, np.int64)
+    for k in range(_BEFORE + 1):
+        start = place[bits >> np.uint64(k) & np.uint64(1) == 1] + k
+        np.add.at(change, start, 1)
+        np.add.at(change, start + LENGTH, -1)
     gone = np.cumsum(change[:-1]) > 0
     spans = v.words(gone.view(np.uint8), offsets, np.arange(256) == 1)
     kept = []
@@ -276,8 +335,9 @@ def _remove(table: pa.Table, answers: pa.Table) -> pa.Table:
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_bytes``, the ``removed`` spans of bytes and the bytes ``kept``."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     to_shard, to_block = "shard long, block long, check long, packed binary", "block long, shard long, check long, packed binary"
     homes = source.mapInArrow(_send_homes, "block long, check long, keys array<long>, sizes array<long>, packed binary").groupBy("block")
     shared = source.mapInArrow(_send_anchors(shards), to_shard).groupBy("shard").applyInArrow(_shared, to_block)
