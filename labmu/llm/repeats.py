@@ -121,7 +121,8 @@ def _send_anchors(shards: int):
         for block, batch in _blocks(batches):
             data, offsets = v.buffers(batch.column("text"))
             hashes, check = anchors(data, offsets)[1], _check(data)
-            hashes = np.unique(hashes)
+            hashes = np.sort(hashes)  # np.unique alone takes far longer than a sort
+            hashes = hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)]]
             # 40 bits tell anchors of a shard apart well enough: a mistake costs a comparison.
             rows = [(shard, block, check, pack(hashes[at] >> np.uint64(24))) for shard, at in _dealt(hashes, shards)]
             yield from _table(rows, ("shard", "block")).to_batches()
