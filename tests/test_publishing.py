@@ -127,6 +127,26 @@ def test_lots_that_read_alike_stay_apart(spark):
     assert table[3][0] == 'm, "x"' and [x for x in table[3][1:] if x] == ["20", "10", "30"]
 
 
+def test_wide_lines_come_from_values_and_not_from_blank_cells(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(lot_table, "BLOCK_LOTS", 3)
+    lots = [f"L{k:02}" for k in range(20)]
+    measured = {"m0": [0, 1, 19], "m1": [7], "m2": [k for k in range(20) if k not in (0, 1, 7, 19)], "m3": []}
+    rows = [("A", m, int(m[1]), "i", lots[k], k + 10, k / 4, None, 1.5, None) for m, found in measured.items() for k in found]
+    rows += [("A", m, int(m[1]), "All instrument", "All lots", len(found) or None, None, 0.5, None, 3.0) for m, found in measured.items()]
+    report = spark.createDataFrame(rows, "assay string, measurand string, sort_order int, instrument string, lot string, n long, "
+                                         "mean double, uom double, cv_pct double, expanded_cv_pct double")
+    lot_table.wide_columns(report).write.parquet(f"{scratch_dir}/columns")
+    lines = lot_table.wide_lines(spark.read.parquet(f"{scratch_dir}/columns"), report)
+    assert "cells" not in lines._jdf.queryExecution().executedPlan().toString()
+    table = list(csv.reader(r["line"] for r in lines.orderBy("line_no").collect()))
+    assert table[0] == ["Instrument", *["i"] * 80, *["All instrument"] * 4]
+    assert table[1] == ["Lot", *(lot for lot in lots for _ in range(4)), *["All lots"] * 4]
+    assert table[2] == ["Measurand", *["n", "mean", "uom", "cv_pct"] * 20, "n", "uom", "cv_pct", "expanded_cv_pct"]
+    for line, (m, found) in zip(table[3:], measured.items(), strict=True):
+        cells = [x for k in range(20) for x in ([str(k + 10), str(k / 4), "", "1.5"] if k in found else [""] * 4)]
+        assert line == [m, *cells, str(len(found) or ""), "0.5", "", "3.0"]
+
+
 def test_plot_cells_keep_every_point(spark):
     points = spark.createDataFrame([("A", "m<", 1.0, -99.9), ("A", "m<", 3.0, 99.9), ("A", "m<", 3.0, 99.9), ("A", "k", 5.0, 0.0)],
                                    "assay string, measurand string, target double, bias_pct double")
