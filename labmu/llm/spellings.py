@@ -35,7 +35,7 @@ GRAM_LENGTHS = range(3, 13)
 LIST_WORDS = 16            # words that share a gram which isn't frequent
 DICTIONARY_GRAMS = 1 << 20  # bound of the dictionary, which every task holds
 END = "$"
-BLOCK_BYTES = 4 << 20      # text counted at once
+BLOCK_BYTES = 4 << 20      # words and counts that a task sums up before it sends them on
 
 
 def letter_runs(data: np.ndarray, offsets: np.ndarray) -> v.Spans:
@@ -45,9 +45,16 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> v.Spans:
     return v.runs(inside, offsets)
 
 
+def _summed(counts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = pa.Table.from_batches(counts).group_by("word").aggregate([("n", "sum")])
+    yield from total.select(["word", "n_sum"]).rename_columns(["word", "n"]).combine_chunks().to_batches()
+
+
 def _count(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in v.sliced(batches, "text", BLOCK_BYTES):
+        counts, size = [], 0
+        # Slices are small, as counting takes many times a slice's memory; their sums are sent on together.
+        for batch in v.sliced(batches, "text"):
             data, offsets = v.buffers(batch.column("text"))
             data = v.lower(data)
             spans = letter_runs(data, offsets)
@@ -55,8 +62,14 @@ def _count(least: int):
             long = characters[spans.ends] - characters[spans.starts] >= least
             starts, ends = spans.starts[long], spans.ends[long]
             example, same = v.distinct(data, starts, ends)
-            yield pa.RecordBatch.from_arrays(
-                [v.strings(data, starts[example], ends[example]), pa.array(np.bincount(same, minlength=len(example)))], ["word", "n"])
+            counts.append(pa.RecordBatch.from_arrays(
+                [v.strings(data, starts[example], ends[example]), pa.array(np.bincount(same, minlength=len(example)))], ["word", "n"]))
+            size += counts[-1].nbytes
+            if size > BLOCK_BYTES:
+                yield from _summed(counts)
+                counts, size = [], 0
+        if counts:
+            yield from _summed(counts)
     return run
 
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from labmu.llm import byte_pairs, chat, prefix_trie, spellings, token_counts, top_scores
@@ -69,6 +70,19 @@ def test_words_are_counted_over_whole_texts(spark):
     assert spellings.variants(spellings.count_words(docs.limit(0))).count() == 0
 
 
+def test_words_are_counted_in_small_slices_and_summed_up(monkeypatch):
+    sizes, distinct = [], v.distinct
+
+    def seen(data, starts, ends):
+        sizes.append(len(data))
+        return distinct(data, starts, ends)
+    monkeypatch.setattr(v, "distinct", seen)
+    texts = ["wordword anotherword short " * 400] * 300  # over 3 MB
+    counted = list(spellings._count(7)(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+    assert max(sizes) <= v.SLICE_BYTES and sum(sizes) == sum(map(len, texts))
+    assert sorted(r for batch in counted for r in zip(*batch.to_pydict().values(), strict=True)) == [("anotherword", 120_000), ("wordword", 120_000)]
+
+
 def alike() -> list[str]:
     """Two Thue-Morse words, which sums modulo 2^64 can't tell apart."""
     word = "a"
